@@ -54,7 +54,7 @@ def mob(first: str, month: str) -> str:
 
 
 def add_months(c: str, n: int) -> str:
-    return f"CAST({c} + INTERVAL {n} MONTH AS DATE)"
+    return f"CAST({c} + to_months({n}) AS DATE)"
 
 
 def round_half_away(expr: str, digits: int) -> str:
