@@ -14,10 +14,14 @@ def yyyymm_to_date(c) -> Column:
 
     Anything that is not exactly six ASCII digits with a month from 01 to 12 gives NULL,
     so a five- or seven-digit value, ``2019-3``, month 00 or month 13 never becomes a date.
+    The text is read as one integer (a digit-only cast, much cheaper than a date pattern).
     """
     t = strip(c)
-    valid = t.rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z")
-    return F.when(valid, F.to_date(t, "yyyyMM"))
+    v = t.try_cast("int")
+    month = v % 100
+    six_digits = (F.length(t) == 6) & F.substring(t, 1, 1).between("0", "9") & v.isNotNull()
+    return F.when(six_digits & month.between(1, 12),
+                  F.make_date(F.floor(v / 100).cast("int"), month, F.lit(1)))
 
 
 def month_index(c) -> Column:

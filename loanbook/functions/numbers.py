@@ -16,8 +16,10 @@ def to_int(c) -> Column:
     A fraction is rounded half away from zero; text that is not a number, or a number
     outside the integer range, gives NULL.
     """
-    wide = strip(c).try_cast("decimal(38,10)")
-    return F.round(wide, 0).try_cast("int")
+    text = strip(c)
+    # Whole numbers take the cheap integer cast; only other text goes through a decimal.
+    rounded = F.round(text.try_cast("decimal(38,10)"), 0).try_cast("int")
+    return F.coalesce(text.try_cast("int"), rounded)
 
 
 def within(value: Column, low: int, high: int) -> Column:

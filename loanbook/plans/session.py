@@ -31,14 +31,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the reliable checkpoint folder and cut its lineage.
 
     The result survives the loss of executors, and it keeps the physical partitioning of
-    ``df``, so later operators keyed the same way need no new shuffle.
+    ``df`` (the panel's ``loan_id`` hash partitioning), so later operators keyed the same
+    way need no new shuffle. An adaptive plan does not expose its final partitioning, so
+    the checkpointed plan itself is planned statically; queries that read the result stay
+    adaptive.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    adaptive = spark.conf.get(ADAPTIVE, "true")
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(ADAPTIVE, adaptive)
 
 
 def output_dir(spark: SparkSession, name: str) -> str:

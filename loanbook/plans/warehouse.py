@@ -42,25 +42,25 @@ class Warehouse:
     def tape_lines(self) -> DataFrame:
         return read_raw(self.spark, self.raw_dir, "tape_lines")
 
-    @property
+    @cached_property
     def originations(self) -> DataFrame:
-        """Typed originations, repeated rows kept."""
-        return staging.stage_originations(self.orig_raw)
+        """Typed originations, repeated rows kept (stored once: checks and profiles reuse it)."""
+        return materialize(staging.stage_originations(self.orig_raw))
 
-    @property
+    @cached_property
     def performance(self) -> DataFrame:
-        """Typed performance rows, repeated rows kept."""
-        return staging.stage_performance(self.perf_raw)
+        """Typed performance rows, repeated rows kept (stored once: checks and profiles reuse it)."""
+        return materialize(staging.stage_performance(self.perf_raw))
 
     @property
     def origs(self) -> DataFrame:
         """Typed originations, exact repeats once."""
-        return panel.origination_rows(self.orig_raw)
+        return self.originations.dropDuplicates()
 
     # Panel and portfolio tables.
     @cached_property
     def panel(self) -> DataFrame:
-        return materialize(panel.loan_months(self.perf_raw, self.orig_raw, self.default_months))
+        return materialize(panel.panel_from_typed(self.performance, self.originations, self.default_months))
 
     @cached_property
     def loans(self) -> DataFrame:

@@ -34,10 +34,9 @@ def export_csv(df: DataFrame, target: str, sort_by, headings: dict = None) -> in
     ``df``; a mismatch raises.
     """
     expected = df.count()
-    out = df
-    if headings:
-        out = out.select(*[F.col(c).alias(headings.get(c, c)) for c in df.columns])
-        sort_by = [_rename_sort(s, headings) for s in sort_by]
+    headings = headings or {}
+    out = df.select(*[F.col(c).alias(headings.get(c, c)) for c in df.columns])
+    sort_by = [_rename_sort(s, headings) for s in sort_by]
     (out.repartition(1).sortWithinPartitions(*sort_by)
      .write.mode("overwrite").option("header", True).csv(target))
     written = df.sparkSession.read.option("header", True).csv(target).count()
