@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from loanbook.layouts import BUCKETS, CREDIT_SCORE_BANDS, EPISODE_OUTCOMES, KNOWN_EXIT_CODES, LOAN_STATUSES
 from loanbook.operators.panel import LOAN_MONTHS_SQL
-from loanbook.operators.portfolio import DELINQUENCY_EPISODES_SQL
+from loanbook.operators.portfolio import (DELINQUENCY_EPISODES_SQL, LOAN_DIMENSION_SQL, ROLL_RATES_SQL,
+                                          STATE_TRANSITIONS_SQL, VINTAGE_CURVES_SQL)
 from loanbook.operators.staging import STAGE_ORIGINATIONS_SQL, STAGE_PERFORMANCE_SQL
 
 # Columns each warehouse table declares required (never NULL).
@@ -255,3 +256,28 @@ SELECT loan_id, reporting_month, exit_month FROM (
   FROM ({LOAN_MONTHS_SQL})
 ) WHERE reporting_month > exit_month
 """
+
+
+def _warehouse_sql() -> str:
+    """The eight warehouse tables as named common table expressions."""
+    tables = {"originations": STAGE_ORIGINATIONS_SQL, "performance": STAGE_PERFORMANCE_SQL,
+              "panel": LOAN_MONTHS_SQL, "loans": LOAN_DIMENSION_SQL, "curves": VINTAGE_CURVES_SQL,
+              "rolls": ROLL_RATES_SQL, "transitions": STATE_TRANSITIONS_SQL, "episodes": DELINQUENCY_EPISODES_SQL}
+    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in tables.items())
+
+
+CHECK_NOT_NULL_SQL = _warehouse_sql() + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS failing_rows "
+    f"FROM {table}"
+    for table, cols in REQUIRED_COLUMNS.items() for col in cols)
+
+CHECK_UNIQUE_SQL = _warehouse_sql() + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, concat_ws('|', {', '.join(f'CAST({c} AS VARCHAR)' for c in cols)}) AS key_value, "
+    f"count(*) AS rows FROM {table} WHERE {' AND '.join(f'{c} IS NOT NULL' for c in cols)} "
+    f"GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+    for table, cols in UNIQUE_KEYS.items())
+
+CHECK_ACCEPTED_VALUES_SQL = _warehouse_sql() + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS rows "
+    f"FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN ({', '.join(repr(v) for v in values)}) GROUP BY {col}"
+    for (table, col), values in ACCEPTED_VALUES.items())
