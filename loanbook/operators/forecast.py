@@ -337,3 +337,89 @@ SELECT j.cutoff_month, j.vintage_year, j.from_state, j.to_state,
 FROM j LEFT JOIN ({TRANSITION_MATRIX_SQL}) m
   ON m.version = 'v2' AND m.cutoff_month = j.cutoff_month AND m.from_state = j.from_state AND m.to_state = j.to_state
 """
+
+_MATRICES_SQL = f"""
+SELECT cutoff_month, 'v1' AS version, CAST(NULL AS INTEGER) AS vintage_year, from_state, to_state, probability
+FROM ({TRANSITION_MATRIX_SQL}) WHERE version = 'v1'
+UNION ALL SELECT cutoff_month, 'v2', vintage_year, from_state, to_state, probability FROM ({SEGMENT_MATRICES_SQL})
+"""
+
+PROJECT_STATES_SQL = f"""
+WITH RECURSIVE
+sp AS ({STARTING_POPULATION_SQL}),
+mats AS ({_MATRICES_SQL}),
+segs AS (SELECT DISTINCT cutoff_month, 'v1' AS version, CAST(NULL AS INTEGER) AS vintage_year FROM sp
+         UNION ALL SELECT DISTINCT cutoff_month, 'v2', vintage_year FROM sp),
+start AS (
+  SELECT g.cutoff_month, g.version, g.vintage_year, st.s AS state,
+    CAST(coalesce((SELECT sum(loans) FROM sp WHERE sp.cutoff_month = g.cutoff_month AND sp.credit_state = st.s
+       AND (g.version = 'v1' OR sp.vintage_year = g.vintage_year)), 0) AS DOUBLE) AS v
+  FROM segs g, {_STATES_SQL} st(s)
+),
+proj(cutoff_month, version, vintage_year, step, state, v) AS (
+  SELECT cutoff_month, version, vintage_year, 0, state, v FROM start
+  UNION ALL
+  SELECT p.cutoff_month, p.version, p.vintage_year, p.step + 1, m.to_state, sum(p.v * m.probability)
+  FROM proj p JOIN mats m ON m.cutoff_month = p.cutoff_month AND m.version = p.version
+    AND m.vintage_year IS NOT DISTINCT FROM p.vintage_year AND m.from_state = p.state
+  WHERE p.step < 12
+  GROUP BY p.cutoff_month, p.version, p.vintage_year, p.step, m.to_state
+)
+SELECT cutoff_month, version, vintage_year, state, v AS expected_loans FROM proj WHERE step = 12
+"""
+
+_ROLL_60_SQL = f"""
+SELECT cutoff_month, version, probability FROM ({TRANSITION_MATRIX_SQL})
+WHERE from_state = '60' AND to_state = 'Defaulted'
+"""
+
+FORECAST_POOLED_SQL = f"""
+SELECT p.cutoff_month, p.forecast_defaults_v1, p.forecast_prepays_v1, r.probability AS monthly_roll_60_to_default_v1
+FROM (SELECT cutoff_month, sum(expected_loans) FILTER (WHERE state = 'Defaulted') AS forecast_defaults_v1,
+        sum(expected_loans) FILTER (WHERE state = 'Prepaid') AS forecast_prepays_v1
+      FROM ({PROJECT_STATES_SQL}) WHERE version = 'v1' GROUP BY cutoff_month) p
+LEFT JOIN ({_ROLL_60_SQL}) r ON r.cutoff_month = p.cutoff_month AND r.version = 'v1'
+"""
+
+FORECAST_BY_VINTAGE_SQL = f"""
+SELECT p.cutoff_month, p.forecast_defaults_v2, r.probability AS monthly_roll_60_to_default_v2
+FROM (SELECT cutoff_month, sum(expected_loans) FILTER (WHERE state = 'Defaulted') AS forecast_defaults_v2
+      FROM ({PROJECT_STATES_SQL}) WHERE version = 'v2' GROUP BY cutoff_month) p
+LEFT JOIN ({_ROLL_60_SQL}) r ON r.cutoff_month = p.cutoff_month AND r.version = 'v2'
+"""
+
+
+def _error_sql(forecast_col):
+    return (f"CASE WHEN t.ad <> 0 THEN "
+            f"{q.round_half_away(f'100.0 * ({forecast_col} - CAST(t.ad AS DOUBLE)) / CAST(t.ad AS DOUBLE)', 1)} END")
+
+
+MARKOV_BACKTEST_SQL = f"""
+WITH t0 AS (SELECT cutoff_month, sum(loans) AS loans, sum(actual_defaults) AS ad0, sum(actual_prepays) AS ap0
+            FROM ({STARTING_POPULATION_SQL}) GROUP BY cutoff_month),
+t AS (SELECT t0.*, c.run_type,
+        CASE WHEN c.run_type = 'back-test' THEN ad0 END AS ad, CASE WHEN c.run_type = 'back-test' THEN ap0 END AS ap
+      FROM t0 JOIN ({BACKTEST_CUTOFFS_SQL}) c USING (cutoff_month))
+SELECT t.cutoff_month, t.run_type, CAST(t.loans AS BIGINT) AS loans_at_cutoff, CAST(t.ad AS BIGINT) AS actual_defaults,
+  {q.round_half_away('v1.forecast_defaults_v1', 1)} AS forecast_defaults_v1,
+  {_error_sql('v1.forecast_defaults_v1')} AS error_pct_v1,
+  {q.round_half_away('v2.forecast_defaults_v2', 1)} AS forecast_defaults_v2,
+  {_error_sql('v2.forecast_defaults_v2')} AS error_pct_v2,
+  {q.round_half_away('v1.monthly_roll_60_to_default_v1', 4)} AS monthly_roll_60_to_default_v1,
+  {q.round_half_away('v2.monthly_roll_60_to_default_v2', 4)} AS monthly_roll_60_to_default_v2,
+  {q.round_half_away('v1.forecast_prepays_v1', 1)} AS forecast_prepays_v1,
+  CAST(t.ap AS BIGINT) AS actual_prepays
+FROM t LEFT JOIN ({FORECAST_POOLED_SQL}) v1 USING (cutoff_month) LEFT JOIN ({FORECAST_BY_VINTAGE_SQL}) v2 USING (cutoff_month)
+"""
+
+BACKTEST_ACCURACY_SQL = f"""
+WITH b AS (SELECT * FROM ({MARKOV_BACKTEST_SQL}) WHERE run_type = 'back-test'),
+s AS (SELECT 'all back-tests' AS scope, * FROM b
+      UNION ALL SELECT 'excluding shock years', * FROM b
+      WHERE cutoff_month NOT IN ({', '.join(f"DATE '{d}'" for d in SHOCK_CUTOFFS)}))
+SELECT sc.scope, count(s.cutoff_month) AS back_tests,
+  CAST(median(abs(s.error_pct_v1)) AS DOUBLE) AS median_abs_error_v1,
+  CAST(median(abs(s.error_pct_v2)) AS DOUBLE) AS median_abs_error_v2
+FROM (VALUES ('all back-tests'), ('excluding shock years')) sc(scope) LEFT JOIN s USING (scope)
+GROUP BY sc.scope
+"""
