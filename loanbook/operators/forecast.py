@@ -346,11 +346,11 @@ UNION ALL SELECT cutoff_month, 'v2', vintage_year, from_state, to_state, probabi
 
 PROJECT_STATES_SQL = f"""
 WITH RECURSIVE
-sp AS ({STARTING_POPULATION_SQL}),
-mats AS ({_MATRICES_SQL}),
+sp AS MATERIALIZED ({STARTING_POPULATION_SQL}),
+mats AS MATERIALIZED ({_MATRICES_SQL}),
 segs AS (SELECT DISTINCT cutoff_month, 'v1' AS version, CAST(NULL AS INTEGER) AS vintage_year FROM sp
          UNION ALL SELECT DISTINCT cutoff_month, 'v2', vintage_year FROM sp),
-start AS (
+start AS MATERIALIZED (
   SELECT g.cutoff_month, g.version, g.vintage_year, st.s AS state,
     CAST(coalesce((SELECT sum(loans) FROM sp WHERE sp.cutoff_month = g.cutoff_month AND sp.credit_state = st.s
        AND (g.version = 'v1' OR sp.vintage_year = g.vintage_year)), 0) AS DOUBLE) AS v
@@ -395,7 +395,18 @@ def _error_sql(forecast_col):
 
 
 MARKOV_BACKTEST_SQL = f"""
-WITH t0 AS (SELECT cutoff_month, sum(loans) AS loans, sum(actual_defaults) AS ad0, sum(actual_prepays) AS ap0
+WITH ps AS MATERIALIZED ({PROJECT_STATES_SQL}),
+r AS MATERIALIZED ({_ROLL_60_SQL}),
+v1 AS (SELECT cutoff_month, sum(expected_loans) FILTER (WHERE state = 'Defaulted') AS forecast_defaults_v1,
+         sum(expected_loans) FILTER (WHERE state = 'Prepaid') AS forecast_prepays_v1,
+         (SELECT probability FROM r WHERE r.cutoff_month = ps.cutoff_month AND r.version = 'v1')
+           AS monthly_roll_60_to_default_v1
+       FROM ps WHERE version = 'v1' GROUP BY cutoff_month),
+v2 AS (SELECT cutoff_month, sum(expected_loans) FILTER (WHERE state = 'Defaulted') AS forecast_defaults_v2,
+         (SELECT probability FROM r WHERE r.cutoff_month = ps.cutoff_month AND r.version = 'v2')
+           AS monthly_roll_60_to_default_v2
+       FROM ps WHERE version = 'v2' GROUP BY cutoff_month),
+t0 AS (SELECT cutoff_month, sum(loans) AS loans, sum(actual_defaults) AS ad0, sum(actual_prepays) AS ap0
             FROM ({STARTING_POPULATION_SQL}) GROUP BY cutoff_month),
 t AS (SELECT t0.*, c.run_type,
         CASE WHEN c.run_type = 'back-test' THEN ad0 END AS ad, CASE WHEN c.run_type = 'back-test' THEN ap0 END AS ap
@@ -409,11 +420,11 @@ SELECT t.cutoff_month, t.run_type, CAST(t.loans AS BIGINT) AS loans_at_cutoff, C
   {q.round_half_away('v2.monthly_roll_60_to_default_v2', 4)} AS monthly_roll_60_to_default_v2,
   {q.round_half_away('v1.forecast_prepays_v1', 1)} AS forecast_prepays_v1,
   CAST(t.ap AS BIGINT) AS actual_prepays
-FROM t LEFT JOIN ({FORECAST_POOLED_SQL}) v1 USING (cutoff_month) LEFT JOIN ({FORECAST_BY_VINTAGE_SQL}) v2 USING (cutoff_month)
+FROM t LEFT JOIN v1 USING (cutoff_month) LEFT JOIN v2 USING (cutoff_month)
 """
 
 BACKTEST_ACCURACY_SQL = f"""
-WITH b AS (SELECT * FROM ({MARKOV_BACKTEST_SQL}) WHERE run_type = 'back-test'),
+WITH b AS MATERIALIZED (SELECT * FROM ({MARKOV_BACKTEST_SQL}) WHERE run_type = 'back-test'),
 s AS (SELECT 'all back-tests' AS scope, * FROM b
       UNION ALL SELECT 'excluding shock years', * FROM b
       WHERE cutoff_month NOT IN ({', '.join(f"DATE '{d}'" for d in SHOCK_CUTOFFS)}))

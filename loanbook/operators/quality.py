@@ -281,3 +281,37 @@ CHECK_ACCEPTED_VALUES_SQL = _warehouse_sql() + "\n" + "\nUNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS rows "
     f"FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN ({', '.join(repr(v) for v in values)}) GROUP BY {col}"
     for (table, col), values in ACCEPTED_VALUES.items())
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS check_name, count(*) AS failures FROM ({sql})"
+
+
+_WARN_ONLY = "('status_codes', 'accepted_values.performance.zero_balance_code')"
+
+QUALITY_REPORT_SQL = f"""
+WITH nn AS ({CHECK_NOT_NULL_SQL}), uq AS ({CHECK_UNIQUE_SQL}), av AS ({CHECK_ACCEPTED_VALUES_SQL}),
+checks AS (
+  SELECT 'not_null.' || table_name || '.' || column_name AS check_name, failing_rows AS failures FROM nn
+  UNION ALL
+  SELECT 'unique.' || t.name, (SELECT count(*) FROM uq WHERE uq.table_name = t.name)
+  FROM (VALUES {', '.join(f"('{t}')" for t in UNIQUE_KEYS)}) t(name)
+  UNION ALL
+  SELECT 'accepted_values.' || d.t || '.' || d.c,
+    coalesce((SELECT sum(rows) FROM av WHERE av.table_name = d.t AND av.column_name = d.c), 0)
+  FROM (VALUES {', '.join(f"('{t}', '{c}')" for t, c in ACCEPTED_VALUES)}) d(t, c)
+  UNION ALL {_count_sql('relationship', CHECK_RELATIONSHIP_SQL)}
+  UNION ALL {_count_sql('early_default', CHECK_EARLY_DEFAULT_SQL)}
+  UNION ALL {_count_sql('status_codes', CHECK_STATUS_CODES_SQL)}
+  UNION ALL {_count_sql('episode_outcomes', CHECK_EPISODE_OUTCOMES_SQL)}
+  UNION ALL {_count_sql('default_order', CHECK_DEFAULT_ORDER_SQL)}
+  UNION ALL {_count_sql('activity_after_exit', CHECK_ACTIVITY_AFTER_EXIT_SQL)}
+)
+SELECT check_name, CAST(failures AS BIGINT) AS failures,
+  CASE WHEN check_name = 'early_default' AND failures > 20 THEN 'error'
+       WHEN check_name = 'early_default' AND failures > 0 THEN 'warn'
+       WHEN check_name IN {_WARN_ONLY} AND failures > 0 THEN 'warn'
+       WHEN failures > 0 THEN 'error'
+       ELSE 'pass' END AS status
+FROM checks
+"""

@@ -16,7 +16,7 @@ off without losing or doubling rows.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanbook.layouts import raw_schema
-from loanbook.operators.staging import stage_performance
+from loanbook.operators.staging import STAGE_PERFORMANCE_SQL, stage_performance
 
 KEY = ["loan_id", "reporting_month"]
 
@@ -73,3 +73,9 @@ def compact(spark: SparkSession, root: str, snapshot: str) -> int:
     table = current(spark, root)
     table.write.mode("overwrite").parquet(snapshot)
     return spark.read.parquet(snapshot).count()
+
+
+# Reference SQL (DuckDB): after the whole raw table is consumed, the target holds each keyed
+# typed row once (rows equal in key are copies, so arrival order does not matter).
+STREAM_PERFORMANCE_UPSERT_SQL = (f"SELECT DISTINCT * FROM ({STAGE_PERFORMANCE_SQL}) "
+                                 f"WHERE loan_id IS NOT NULL AND reporting_month IS NOT NULL")
