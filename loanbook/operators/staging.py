@@ -91,7 +91,6 @@ def parse_delinquency_columns(c="delinquency_status") -> dict:
 
 def parse_delinquency(perf_raw: DataFrame) -> DataFrame:
     """One row per distinct raw status value (NULL once) with its parsed parts."""
-    cols = parse_delinquency_columns()
     return (perf_raw.select(F.col("delinquency_status").alias("raw_status")).distinct()
             .select("raw_status", *[e.alias(n) for n, e in
                                     parse_delinquency_columns("raw_status").items()]))
