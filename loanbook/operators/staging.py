@@ -26,7 +26,10 @@ COUNT_SENTINEL = 99
 
 def _first_time_buyer(c):
     code = strip(c)
-    return F.when(code == "Y", F.lit(True)).when(code == "N", F.lit(False))
+    expr = None
+    for key, value in FIRST_TIME_BUYER.items():
+        expr = F.when(code == key, F.lit(value)) if expr is None else expr.when(code == key, F.lit(value))
+    return expr
 
 
 def origination_numbers() -> dict:
