@@ -2,14 +2,15 @@
 
 A job returns the DataFrame its table holds. Jobs share one ``Warehouse`` per session and
 folder, so the panel and the portfolio tables are built once however many jobs run.
-Jobs that write take their output folder from ``loanbook.plans.session.output_dir``.
+Jobs that write use an output folder per job and source folder
+(``loanbook.plans.session.source_output_dir``).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import extracts, forecast, panel, portfolio, profiles, quality, reports, staging
 from loanbook.plans import pipeline
-from loanbook.plans.session import output_dir
+from loanbook.plans.session import source_output_dir
 from loanbook.plans.warehouse import warehouse
 from loanbook.sources import tapes
 from loanbook.streaming import performance_upsert
@@ -157,7 +158,7 @@ def forecast_by_vintage(spark, raw_dir) -> DataFrame:
 
 def markov_backtest(spark, raw_dir) -> DataFrame:
     """The back-test, stored as a table and a CSV file in the ``backtest`` output folder."""
-    return pipeline.publish_backtest(_w(spark, raw_dir).backtest, output_dir(spark, "backtest"))
+    return pipeline.publish_backtest(_w(spark, raw_dir).backtest, source_output_dir(spark, "backtest", raw_dir))
 
 
 def backtest_accuracy(spark, raw_dir) -> DataFrame:
@@ -216,7 +217,7 @@ def extract_backtest(spark, raw_dir) -> DataFrame:
 
 def export_bi_extracts(spark, raw_dir) -> DataFrame:
     """The four extracts as CSV files in the ``bi_extracts`` output folder."""
-    return pipeline.export_bi_extracts(_w(spark, raw_dir).extracts(), output_dir(spark, "bi_extracts"))
+    return pipeline.export_bi_extracts(_w(spark, raw_dir).extracts(), source_output_dir(spark, "bi_extracts", raw_dir))
 
 
 # Profiles.
@@ -315,17 +316,17 @@ def check_vintage_pairs(spark, raw_dir) -> DataFrame:
 def load_tapes(spark, raw_dir) -> DataFrame:
     """Load every delivery of the tape lines into raw tables in the ``tape_load`` output
     folder; returns the per-file report (rejected deliveries write nothing)."""
-    result = tapes.load_tapes(_w(spark, raw_dir).tape_lines, output_dir(spark, "tape_load"))
+    result = tapes.load_tapes(_w(spark, raw_dir).tape_lines, source_output_dir(spark, "tape_load", raw_dir))
     return result.report.select("source_file", "kind", "vintage_year", "lines", "bad_lines", "accepted")
 
 
 # Streaming and pipeline.
 def stream_performance_upsert(spark, raw_dir) -> DataFrame:
     """Stream the raw performance table into a keyed performance table that survives restarts."""
-    root = output_dir(spark, "performance_stream")
+    root = source_output_dir(spark, "performance_stream", raw_dir)
     return performance_upsert.run(spark, raw_dir, root, pattern="perf_raw.parquet")
 
 
 def build_warehouse(spark, raw_dir) -> DataFrame:
     w = _w(spark, raw_dir)
-    return pipeline.build_warehouse(spark, w.orig_raw, w.perf_raw, output_dir(spark, "warehouse"))
+    return pipeline.build_warehouse(spark, w.orig_raw, w.perf_raw, source_output_dir(spark, "warehouse", raw_dir))

@@ -5,6 +5,7 @@ session (``spark.checkpoint.dir``); a private folder is made only for a local se
 that has none, as in tests.
 """
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +66,17 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + "/" + name
 
 
+def source_output_dir(spark: SparkSession, name: str, raw_dir: str) -> str:
+    """Output folder of a job for one source folder.
+
+    Jobs that keep state between runs (the stream's progress, loaded deliveries) must not
+    mix two sources, so each source folder gets its own subfolder, named by a digest of
+    its path.
+    """
+    digest = hashlib.sha1(raw_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return output_dir(spark, f"{name}/{digest}")
+
+
 def local_path(path: str) -> str:
     """Plain file-system path of a ``file:`` URI (other paths unchanged)."""
     if path.startswith("file://"):
