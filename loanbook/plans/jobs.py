@@ -198,6 +198,12 @@ def blended_curve(spark, raw_dir) -> DataFrame:
     return reports.blended_curve(_w(spark, raw_dir).curves)
 
 
+def loss_severity(spark, raw_dir) -> DataFrame:
+    """Loss exits by vintage and exit code: balances, proceeds, expenses and loss severity."""
+    w = _w(spark, raw_dir)
+    return reports.loss_severity(w.loans, w.performance)
+
+
 # BI extracts.
 def extract_vintage_curves(spark, raw_dir) -> DataFrame:
     return extracts.extract_vintage_curves(_w(spark, raw_dir).curves)
