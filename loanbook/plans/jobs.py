@@ -198,6 +198,11 @@ def blended_curve(spark, raw_dir) -> DataFrame:
     return reports.blended_curve(_w(spark, raw_dir).curves)
 
 
+def cure_timing(spark, raw_dir) -> DataFrame:
+    """Per peak bucket: cured episodes, how many turned delinquent again and how soon."""
+    return reports.cure_timing(_w(spark, raw_dir).episodes)
+
+
 def loss_severity(spark, raw_dir) -> DataFrame:
     """Loss exits by vintage and exit code: balances, proceeds, expenses and loss severity."""
     w = _w(spark, raw_dir)

@@ -134,3 +134,13 @@ def test_numbers_round_half_away_and_sentinels(spark):
         (13, None, None, None)
     assert (rows["N2"].orig_dti, rows["N2"].orig_ltv, rows["N2"].credit_score, float(rows["N2"].orig_upb)) == \
         (-3, 80, 700, 123.46)
+
+
+def test_cure_timing_pairs_a_cure_with_the_next_episode(book):
+    from loanbook.operators import reports
+    twice = reports.cure_timing(book["episodes"].where("loan_id = 'TWICE'")).collect()
+    assert len(twice) == 1
+    r = twice[0]
+    assert (r.peak_bucket, r.cured_episodes, r.redelinquent_episodes) == ("90", 2, 1)
+    assert (r.redelinquent_pct, r.redelinquent_within_12m_pct) == (50.0, 50.0)
+    assert (r.avg_months_current, r.median_months_current, r.max_months_current) == (1.0, 1.0, 1)
