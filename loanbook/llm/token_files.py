@@ -35,7 +35,7 @@ def write_tokens(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id
         filesystem, base = pa.fs.FileSystem.from_uri(folder)
         filesystem.create_dir(base, recursive=True)
         encode, writer, number = encoder(tokenizer).encode, None, 0
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=2 << 20):
             ids, counts = encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             if writer is None:
