@@ -24,30 +24,52 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     time they occur, so their lines are removed only for lines of other documents or further up.
     """
     place = F.struct("_id", "_place")
-    lines = stored(_lines(docs, doc_id, text, min_words).select(
-        "_id", "_place", "_key", _halves(F.col("_words")).alias("_halves")), "lines")
+    lines = (_lines(docs, doc_id, text).select("_id", "_place", "_key", _words(F.col("_line")).alias("_words"))
+             .where(F.size("_words") >= min_words))
+    lines = stored(lines.select("_id", "_place", "_key", _halves(F.col("_words")).alias("_halves")), "lines")
     distinct = stored(lines.groupBy("_key").agg(F.min(place).alias("_first"), F.count("*").alias("_copies"),
                                                 F.first("_halves").alias("_halves")), "distinct-lines")
-    wanted = _with_common_half(distinct)
-    near = stored(_near_earlier(_fetch(_lines(docs, doc_id, text, min_words), wanted)), "near-lines")
-    repeated = stored(distinct.join(near, "_key", "left").where("_copies > 1 or _near")
-                      .select("_key", "_first", F.coalesce("_near", F.lit(False)).alias("_near")), "repeated-lines")
-    removed = (lines.select("_id", "_place", "_key").join(repeated, "_key")
-               .where((place != F.col("_first")) | F.col("_near"))
-               .groupBy("_id").agg(F.collect_set("_place").alias("_removed")))
+    near = _near_earlier(_fetch(_lines(docs, doc_id, text), _with_common_half(distinct)))
+    # of a repeated line the first stays, of a line near an earlier one none
+    repeated = stored(distinct.where("_copies > 1").select("_key", F.col("_first").alias("_kept"))
+                      .unionByName(near, allowMissingColumns=True), "repeated-lines")
+    removed = stored(_likely(lines.select("_id", "_place", "_key"), repeated, "_key").join(repeated, "_key")
+                     .where(F.col("_kept").isNull() | (place != F.col("_kept")))
+                     .groupBy("_id").agg(F.collect_set("_place").alias("_removed")), "removed-lines")
+
+    docs = docs.drop("removed_lines").withColumn("_id", F.col(doc_id))
     kept = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_removed", at))
     gone = F.col("_removed").isNotNull()
-    return (docs.drop("removed_lines").join(stored(removed, "removed-lines"), docs[doc_id] == F.col("_id"), "left")
-            .withColumn(text, F.when(gone, F.array_join(kept, "\n")).otherwise(F.col(text)))
-            .withColumn("removed_lines", F.when(gone, F.size("_removed")).otherwise(0)).drop("_id", "_removed"))
+    changed = (_likely(docs, removed, "_id").join(removed, "_id", "left")
+               .withColumn(text, F.when(gone, F.array_join(kept, "\n")).otherwise(F.col(text)))
+               .withColumn("removed_lines", F.when(gone, F.size("_removed")).otherwise(0)))
+    same = _likely(docs, removed, "_id", but=True).withColumn("removed_lines", F.lit(0))
+    return changed.drop("_removed").unionByName(same).drop("_id")
 
 
-def _lines(docs, doc_id, text, min_words):
-    """Every line of at least ``min_words`` words, with a hash of the line and its words."""
+def _lines(docs, doc_id, text):
+    """Every line with its place in the document and a hash."""
     return (docs.select(F.col(doc_id).alias("_id"), F.posexplode(F.split(text, "\n")).alias("_place", "_line"))
-            .select("_id", "_place", F.xxhash64("_line").alias("_key"),
-                    F.split(F.btrim("_line", F.lit(" \t\n\x0b\x0c\r")), SPACE).alias("_words"))
-            .where(F.size("_words") >= min_words))
+            .withColumn("_key", F.xxhash64("_line")))
+
+
+def _words(line):
+    return F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), SPACE)
+
+
+def _likely(rows, keys, column, but=False):
+    """The rows whose ``column`` occurs in ``keys`` and few others; with ``but``, all the others.
+
+    Joining only these moves little data. The test is a bitmap of the keys' hashes, which is small
+    enough to broadcast whatever their number: at most 2^20 rows of 64 bits.
+    """
+    mixed = F.xxhash64(column)
+    slot = F.shiftrightunsigned(mixed, 44)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(mixed, F.lit(64)).cast("int"))
+    bitmap = stored(keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")), "key-bitmap")
+    found = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return (rows.withColumn("_slot", slot).join(F.broadcast(bitmap), "_slot", "left")
+            .where(~found if but else found).drop("_slot", "_bits"))
 
 
 def _halves(words):
@@ -58,47 +80,47 @@ def _halves(words):
     """
     n = F.size(words)
     first, last = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
-    keys = [F.xxhash64(F.lit(end), size, F.slice(words, start, size)) for size in (first, last)
-            for end, start in (("first", F.lit(1)), ("last", n - size + 1))]
+    keys = [F.struct(F.xxhash64(F.lit(end), size, F.slice(words, start, size)).alias("_half"), low.alias("_low"),
+                     high.alias("_high"))
+            for size in (first, last)
+            for end, start, low, high in (("first", F.lit(1), size, n), ("last", n - size + 1, F.lit(0), n - size))]
     return F.when(first == last, F.array(*keys[:2])).otherwise(F.array(*keys))
 
 
 def _with_common_half(distinct):
-    """Key and first place of the lines that share a half with another line; only these can have
-    a neighbour, so only their variants are made."""
-    keyed = distinct.select("_key", "_first", F.explode("_halves").alias("_half"))
-    shared = stored(keyed.groupBy("_half").agg(F.min("_key").alias("_low"), F.max("_key").alias("_high"))
-                    .where("_low < _high").select("_half"), "common-halves")
-    return stored(keyed.join(shared, "_half").select("_key", "_first").distinct(), "lines-with-common-half")
+    """The lines that share a half with another line, and where the words outside it lie.
 
+    Only these can have a neighbour, and it differs outside the common half, so only variants
+    that lack a word from ``_low`` to ``_high`` need to be made.
+    """
+    keyed = distinct.select("_key", "_first", F.explode("_halves").alias("_half")).select("_key", "_first", "_half.*")
+    shared = stored(keyed.groupBy("_half").agg(F.min("_key").alias("_least"), F.max("_key").alias("_most"))
+                    .where("_least < _most").select("_half"), "common-halves")
+    return stored(_likely(keyed, shared, "_half").join(shared, "_half").groupBy("_key", "_first")
+                  .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high")), "lines-with-common-half")
 
-def _fetch(lines, wanted):
-    """The words of the lines in ``wanted``, each from its first place.
 
-    A bitmap of the wanted keys is broadcast first: it has at most 2^20 rows of 64 bits whatever
-    the number of lines, and keeps most other lines out of the shuffle.
-    """
-    slot, bit = F.shiftrightunsigned("_key", 44), F.expr("shiftleft(1L, cast(_key & 63 as int))")
-    bitmap = stored(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")), "wanted-bitmap")
-    likely = (lines.withColumn("_slot", slot).join(F.broadcast(bitmap), "_slot")
-              .where(F.col("_bits").bitwiseAND(bit) != 0))
-    return stored(likely.join(wanted, "_key").where(F.struct("_id", "_place") == F.col("_first"))
-                  .select("_key", "_first", F.transform("_words", lambda word: F.xxhash64(word)).alias("_words"))
+def _fetch(lines, wanted):
+    """The words of the lines in ``wanted``, each from its first place."""
+    return stored(_likely(lines, wanted, "_key").join(wanted, "_key").where(F.struct("_id", "_place") == F.col("_first"))
+                  .select("_key", "_first", "_low", "_high",
+                          F.transform(_words(F.col("_line")), lambda word: F.xxhash64(word)).alias("_words"))
                   .dropDuplicates(["_key"]), "variant-lines")
 
 
 def _near_earlier(lines):
-    """``_key`` of the lines with an earlier line at a distance of one word, and ``_near`` = true."""
+    """``_key`` of the lines with an earlier line at a distance of one word."""
     # Hashes before and after each word are running sums, so a variant costs the same in any line.
-    word = lines.select("_key", "_first", F.size("_words").alias("_n"), F.posexplode("_words").alias("_at", "_word"))
+    word = lines.select("_key", "_first", "_low", "_high", F.size("_words").alias("_n"), F.posexplode("_words").alias("_at", "_word"))
     in_line = Window.partitionBy("_key").orderBy("_at")
     before, after = (in_line.rowsBetween(Window.unboundedPreceding, -1), in_line.rowsBetween(1, Window.unboundedFollowing))
     here = F.shiftrightunsigned(F.xxhash64("_word", "_at"), 20)  # 44 bits: sums can't overflow
     moved = F.shiftrightunsigned(F.xxhash64("_word", F.col("_at") - 1), 20)
     rest = F.coalesce(F.sum("_here").over(before), F.lit(0)) + F.coalesce(F.sum("_moved").over(after), F.lit(0))
     variants = (word.withColumns({"_here": here, "_moved": moved})
-                .select("_key", "_first", "_n", "_at", "_here", rest.alias("_rest")))
+                .select("_key", "_first", "_low", "_high", "_n", "_at", "_here", rest.alias("_rest")))
     whole = variants.groupBy("_key", "_first", "_n").agg(F.sum("_here").alias("_rest"))
+    variants = variants.where("_at >= _low and _at < _high")
     replaced = variants.select("_key", "_first", F.xxhash64("_rest", F.col("_n") - 1, "_at").alias("_variant"),
                                F.lit("replaced").alias("_kind"))
     shorter = variants.select("_key", "_first", F.xxhash64("_rest", F.col("_n") - 1).alias("_variant"),
@@ -113,12 +135,12 @@ def _near_earlier(lines):
                                                  earliest("shorter").alias("itself"), F.count("*").alias("_lines"))
                     .where("_lines > 1").drop("_lines"), "variant-groups")
     earlier = F.coalesce(*[F.when(F.col("_kind") == kind, F.col(kind)) for kind in ("replaced", "shorter", "itself")])
-    pairs = (keys.join(groups, "_variant").withColumn("_other", earlier).where("_other._first < _first")
+    pairs = (_likely(keys, groups, "_variant").join(groups, "_variant").withColumn("_other", earlier).where("_other._first < _first")
              .select("_key", F.col("_other._key").alias("_other")).distinct())
     other = lines.select(F.col("_key").alias("_other"), F.col("_words").alias("_other_words"))
     return (pairs.join(lines.select("_key", "_words"), "_key").join(other, "_other")
             .where(_within_one_word(F.col("_words"), F.col("_other_words")))
-            .select("_key", F.lit(True).alias("_near")).distinct())
+            .select("_key").distinct())
 
 
 def _within_one_word(a, b):
