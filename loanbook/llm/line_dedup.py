@@ -26,10 +26,11 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     place = F.struct("_id", "_place")
     lines = (_lines(docs, doc_id, text).select("_id", "_place", "_key", _words(F.col("_line")).alias("_words"))
              .where(F.size("_words") >= min_words))
-    lines = stored(lines.select("_id", "_place", "_key", _halves(F.col("_words")).alias("_halves")), "lines")
-    distinct = stored(lines.groupBy("_key").agg(F.min(place).alias("_first"), F.count("*").alias("_copies"),
-                                                F.first("_halves").alias("_halves")), "distinct-lines")
-    near = _near_earlier(_fetch(_lines(docs, doc_id, text), _with_common_half(distinct)))
+    lines = stored(lines.select("_id", "_place", "_key", F.size("_words").alias("_n"),
+                                _halves(F.col("_words")).alias("_halves")), "lines")
+    distinct = stored(lines.groupBy("_key").agg(F.min(place).alias("_first"), F.count("*").alias("_copies")),
+                      "distinct-lines")
+    near = _near_earlier(_fetch(_lines(docs, doc_id, text), _with_common_half(lines, distinct)))
     # of a repeated line the first stays, of a line near an earlier one none
     repeated = stored(distinct.where("_copies > 1").select("_key", F.col("_first").alias("_kept"))
                       .unionByName(near, allowMissingColumns=True), "repeated-lines")
@@ -79,25 +80,27 @@ def _halves(words):
     lines, so both ways to halve an even number of words are needed.
     """
     n = F.size(words)
-    first, last = F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")
-    keys = [F.struct(F.xxhash64(F.lit(end), size, F.slice(words, start, size)).alias("_half"), low.alias("_low"),
-                     high.alias("_high"))
-            for size in (first, last)
-            for end, start, low, high in (("first", F.lit(1), size, n), ("last", n - size + 1, F.lit(0), n - size))]
-    return F.when(first == last, F.array(*keys[:2])).otherwise(F.array(*keys))
+    sizes = [F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")]
+    keys = [F.xxhash64(F.lit(end), size, F.slice(words, start, size)) for size in sizes
+            for end, start in (("first", F.lit(1)), ("last", n - size + 1))]
+    return F.when(sizes[0] == sizes[1], F.array(*keys[:2])).otherwise(F.array(*keys))
 
 
-def _with_common_half(distinct):
+def _with_common_half(lines, distinct):
     """The lines that share a half with another line, and where the words outside it lie.
 
     Only these can have a neighbour, and it differs outside the common half, so only variants
     that lack a word from ``_low`` to ``_high`` need to be made.
     """
-    keyed = distinct.select("_key", "_first", F.explode("_halves").alias("_half")).select("_key", "_first", "_half.*")
+    keyed = lines.select("_key", "_n", F.posexplode("_halves").alias("_which", "_half"))
     shared = stored(keyed.groupBy("_half").agg(F.min("_key").alias("_least"), F.max("_key").alias("_most"))
                     .where("_least < _most").select("_half"), "common-halves")
-    return stored(_likely(keyed, shared, "_half").join(shared, "_half").groupBy("_key", "_first")
-                  .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high")), "lines-with-common-half")
+    size = F.expr("if(_which < 2, _n - 1, _n) div 2")
+    is_first = F.col("_which") % 2 == 0
+    common = stored(_likely(keyed, shared, "_half").join(shared, "_half").groupBy("_key").agg(
+        F.min(F.when(is_first, size).otherwise(0)).alias("_low"),
+        F.max(F.when(is_first, F.col("_n")).otherwise(F.col("_n") - size)).alias("_high")), "lines-with-common-half")
+    return stored(_likely(distinct, common, "_key").join(common, "_key").drop("_copies"), "wanted-lines")
 
 
 def _fetch(lines, wanted):
