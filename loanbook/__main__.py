@@ -27,7 +27,8 @@ def main(argv=None) -> int:
     parser.add_argument("command", choices=["build", "backtest", "extracts", "load-tapes"])
     parser.add_argument("--raw", required=True, help="folder of the raw tables")
     parser.add_argument("--out", help="output folder (shared storage on a cluster)")
-    parser.add_argument("--strict", action="store_true", help="fail the build on error-level data checks")
+    parser.add_argument("--allow-errors", action="store_true",
+                        help="end a build well even if a data check has status error")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
@@ -37,7 +38,7 @@ def main(argv=None) -> int:
     w = warehouse(spark, args.raw)
     if args.command == "build":
         counts = pipeline.build_warehouse(spark, w.orig_raw, w.perf_raw, output_dir(spark, "warehouse"),
-                                          fail_on_error=args.strict)
+                                          fail_on_error=not args.allow_errors)
         counts.show(truncate=False)
     elif args.command == "backtest":
         pipeline.publish_backtest(w.backtest, output_dir(spark, "backtest")).show(truncate=False)

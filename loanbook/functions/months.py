@@ -19,7 +19,8 @@ def yyyymm_to_date(c) -> Column:
     t = strip(c)
     v = t.try_cast("int")
     month = v % 100
-    six_digits = (F.length(t) == 6) & F.substring(t, 1, 1).between("0", "9") & v.isNotNull()
+    # the cast alone would also accept a sign or trim control characters
+    six_digits = (F.length(t) == 6) & (F.length(F.translate(t, "0123456789", "")) == 0)
     return F.when(six_digits & month.between(1, 12),
                   F.make_date(F.floor(v / 100).cast("int"), month, F.lit(1)))
 

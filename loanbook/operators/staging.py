@@ -154,8 +154,9 @@ def stage_originations(orig_raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_performance(perf_raw: DataFrame) -> DataFrame:
-    """The typed 24-column loan-month table; no filter, no deduplication."""
+def stage_performance(perf_raw: DataFrame, keep=()) -> DataFrame:
+    """The typed 24-column loan-month table; no filter, no deduplication. Columns named in
+    ``keep`` follow unchanged."""
     dq = parse_delinquency_columns()
     return perf_raw.select(
         strip("loan_id").alias("loan_id"),
@@ -182,6 +183,7 @@ def stage_performance(perf_raw: DataFrame) -> DataFrame:
         null_if(to_int("estimated_ltv"), RATIO_SENTINEL).alias("estimated_ltv"),
         blank_to_null("servicer_name").alias("servicer_name"),
         F.col("source_file"),
+        *keep,
     )
 
 

@@ -335,7 +335,7 @@ def load_tapes(spark, raw_dir) -> DataFrame:
 def stream_performance_upsert(spark, raw_dir) -> DataFrame:
     """Stream the raw performance table into a keyed performance table that survives restarts."""
     root = source_output_dir(spark, "performance_stream", raw_dir)
-    return performance_upsert.run(spark, raw_dir, root, pattern="perf_raw.parquet")
+    return performance_upsert.run(spark, raw_dir.rstrip("/") + "/perf_raw.parquet*", root)
 
 
 def build_warehouse(spark, raw_dir) -> DataFrame:

@@ -1,35 +1,24 @@
 """Session-level settings the jobs rely on: where to checkpoint and where to write.
 
 Both locations must be shared storage on a cluster. The checkpoint folder comes from the
-session (``spark.checkpoint.dir``); a private folder is made only for a local session
-that has none, as in tests.
+session (``spark.checkpoint.dir``), or lies in its warehouse.
 """
 
 import hashlib
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "loanbook.output.dir"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if needed."""
+    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if needed; without that
+    setting, a folder in the warehouse, which a cluster shares too."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running loanbook jobs")
-        conf = tempfile.mkdtemp(prefix="loanbook-checkpoints-")
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 ADAPTIVE = "spark.sql.adaptive.enabled"

@@ -5,7 +5,7 @@ batch staging types it; rows without a loan or month key go to a quarantine tabl
 rest are written as one immutable batch folder of the target (``batch_id=N``), replaced
 whole if the batch is replayed after a failure. The current table is the latest row per
 (loan_id, reporting_month) over all batches: a later batch wins, and within a batch the
-later row in arrival order wins. That merge-on-read is one keyed aggregation, so an
+row of the later file (by time, then path) or further down the file wins. That merge-on-read is one keyed aggregation, so an
 upsert never rewrites the whole table; ``compact`` folds the batches into one snapshot
 when they pile up.
 
@@ -23,7 +23,7 @@ KEY = ["loan_id", "reporting_month"]
 
 def _write_batch(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = stage_performance(batch).withColumn("_seq", F.monotonically_increasing_id())
+        typed = stage_performance(batch, keep=["_seq"])
         keyed = F.col("loan_id").isNotNull() & F.col("reporting_month").isNotNull()
         (typed.where(~keyed).drop("_seq").write.mode("overwrite")
          .parquet(f"{root}/quarantine/batch_id={batch_id}"))
@@ -34,14 +34,15 @@ def _write_batch(root: str):
 
 def start(spark: SparkSession, source: str, root: str, pattern: str = None, checkpoint: str = None,
           max_files_per_trigger: int = None):
-    """Start the stream from the Parquet files in the folder ``source`` (those whose name
-    matches the glob ``pattern``, if given) into the folder ``root``."""
+    """Start the stream from the Parquet files in ``source`` (a folder, or a glob of files and
+    folders), those whose name matches ``pattern`` if given, into the folder ``root``."""
     reader = spark.readStream.schema(raw_schema("performance"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.parquet(source).writeStream
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return (reader.parquet(source).select("*", arrival.alias("_seq")).writeStream
             .foreachBatch(_write_batch(root))
             .option("checkpointLocation", checkpoint or f"{root}/_progress")
             .trigger(availableNow=True)

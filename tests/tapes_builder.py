@@ -62,25 +62,3 @@ def frames(spark, origs, perfs):
     o = spark.createDataFrame([tuple(r[f.name] for f in o_schema.fields) for r in origs], o_schema)
     p = spark.createDataFrame([tuple(r[f.name] for f in p_schema.fields) for r in perfs], p_schema)
     return o, p
-
-
-def reference_scenarios():
-    """The four reference loans: a prepayment, a loss exit after REO, a forbearance episode
-    and a removal, 26 loan-months in all, ending 2020-08."""
-    origs = [
-        orig_row("FIXTURE00001", score="760", ltv="80", dti="999", upb="300000", first_payment="201903"),
-        orig_row("FIXTURE00002", score="640", ltv="95", dti="45", upb="250000", first_payment="201903"),
-        orig_row("FIXTURE00003", score="700", ltv="90", dti="38", upb="400000", first_payment="201912"),
-        orig_row("FIXTURE00004", score="9999", ltv="75", dti="30", upb="200000", first_payment="201903"),
-    ]
-    forbearance = {"borrower_assistance_status": "F", "delinquency_due_to_disaster": "Y"}
-    perfs = (
-        perf_rows("FIXTURE00001", "201903", ["0", "0", "0", "0"], upb="299000", exit_code="01")
-        + perf_rows("FIXTURE00002", "201903", ["0", "0", "1", "2", "3", "4", "RA", "RA"], upb="249000",
-                    exit_code="09", events={"201910": {"actual_loss": "-61000"}})
-        + perf_rows("FIXTURE00003", "201912", ["0", "0", "0", "0", "1", "2", "3", "0", "0"], upb="398000",
-                    events={"202004": forbearance, "202005": forbearance, "202006": forbearance,
-                            "202007": {"payment_deferral_flag": "C"}, "202008": {"payment_deferral_flag": "P"}})
-        + perf_rows("FIXTURE00004", "201903", ["0", "XX", "1", "0", "0"], upb="199000", exit_code="96")
-    )
-    return origs, perfs

@@ -76,3 +76,24 @@ def test_incremental_refresh_recomputes_whole_history(spark):
     assert [r.credit_state for r in a] == ["Current", "30", "60", "Defaulted"]
     assert all(str(r.default_month) == "2020-04-01" for r in a)
     assert merged.where("loan_id = 'B'").count() == 3
+
+
+def test_later_file_of_a_micro_batch_wins(spark):
+    source, root = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    table = os.path.join(source, "perf_raw.parquet")  # a table written by Spark is a folder of part files
+    for age, status in ((0, "3"), (1000, "1"), (2000, "2")):  # seconds before now
+        _, rows = frames(spark, [], perf_rows("L1", "202001", [status]))
+        rows.coalesce(1).write.mode("append").parquet(table)
+        newest = max((os.path.join(table, f) for f in os.listdir(table) if f.endswith(".parquet")), key=os.path.getctime)
+        os.utime(newest, (os.path.getctime(newest) - age,) * 2)
+    found = performance_upsert.run(spark, table + "*", root).collect()
+    assert [r.delinquency_status_code for r in found] == ["3"]
+
+
+def test_restated_month_replaces_the_stored_one(spark):
+    o, old = frames(spark, [orig_row("A", first_payment="202001")], perf_rows("A", "202001", ["0", "1", "0"]))
+    store = tempfile.mkdtemp(prefix="store-")
+    incremental.create_store(spark, store, o, old, buckets=4)
+    for batch, months in (("b", perf_rows("A", "202002", ["0"])), ("a", perf_rows("A", "202004", ["0"]))):
+        merged = incremental.refresh_panel(spark, store, o, frames(spark, [], months)[1], batch, buckets=4)
+    assert [r.credit_state for r in merged.orderBy("reporting_month").collect()] == ["Current"] * 4
