@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from loanbook.llm.text_arrays import hash_words, mix, ragged, text_bytes
 
 #: Pieces kept per process before the table starts anew.
-MAX_PIECES = 2_000_000
+MAX_PIECES = 1_000_000
 #: White space outside ASCII: texts that have it are given to the tokenizer whole.
 RARE_SPACE = "[\\x1c-\\x1f\u0085   -     　]"
 
