@@ -33,7 +33,8 @@ def pseudonymize(docs: DataFrame, text: str, key: str) -> DataFrame:
     personal data and stays. A null text stays null with ``replaced`` 0. Keep ``key`` secret: with
     it the pseudonyms of numbers can be turned back.
     """
-    found = F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))
+    # every kind has one of these; most texts have none, and need no closer look
+    found = F.when(F.col(text).rlike("[0-9@=]|AKIA"), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
     # a value that fails its check is its own pseudonym
     swap = F.transform("_found", lambda value: _pseudonym(value, key))
     pieces = F.split(text, _ANY, -1)
