@@ -97,3 +97,27 @@ def test_restated_month_replaces_the_stored_one(spark):
     for batch, months in (("b", perf_rows("A", "202002", ["0"])), ("a", perf_rows("A", "202004", ["0"]))):
         merged = incremental.refresh_panel(spark, store, o, frames(spark, [], months)[1], batch, buckets=4)
     assert [r.credit_state for r in merged.orderBy("reporting_month").collect()] == ["Current"] * 4
+
+
+def test_refresh_that_stops_leaves_the_panel_whole(spark, monkeypatch):
+    loans = [f"L{i}" for i in range(20)]
+    rows = [row for loan in loans for row in perf_rows(loan, "202001", ["0", "0"])]
+    o, old = frames(spark, [orig_row(loan, first_payment="202001") for loan in loans], rows)
+    _, new = frames(spark, [], perf_rows("L3", "202003", ["1"]))
+    store = tempfile.mkdtemp(prefix="store-")
+    before = incremental.create_store(spark, store, o, old, buckets=4).collect()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "_list_version", stop)
+        try:
+            incremental.refresh_panel(spark, store, o, new, "next", buckets=4)
+        except KeyboardInterrupt:
+            pass
+    assert same_rows(incremental.stored_panel(spark, store), spark.createDataFrame(before, incremental.stored_panel(spark, store).schema))
+    untouched = {file for file in incremental.stored_panel(spark, store).inputFiles()}
+    merged = incremental.refresh_panel(spark, store, o, new, "next", buckets=4)
+    assert merged.count() == 41 and merged.where("loan_id = 'L3'").count() == 3
+    assert len(untouched & set(merged.inputFiles())) == len(untouched) - 1  # one bucket was rewritten
