@@ -17,7 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from loanbook.plans import pipeline
-from loanbook.plans.session import OUTPUT_DIR_CONF, output_dir
+from loanbook.plans.session import DEFAULT_MONTHS_CONF, OUTPUT_DIR_CONF, output_dir
 from loanbook.plans.warehouse import warehouse
 from loanbook.sources import tapes
 
@@ -29,16 +29,19 @@ def main(argv=None) -> int:
     parser.add_argument("--out", help="output folder (shared storage on a cluster)")
     parser.add_argument("--allow-errors", action="store_true",
                         help="end a build well even if a data check has status error")
+    parser.add_argument("--default-months", type=int, help="months late at which a loan counts as defaulted (3)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = SparkSession.builder.appName(f"loanbook-{args.command}").getOrCreate()
     if args.out:
         spark.conf.set(OUTPUT_DIR_CONF, args.out)
+    if args.default_months:
+        spark.conf.set(DEFAULT_MONTHS_CONF, args.default_months)
     w = warehouse(spark, args.raw)
     if args.command == "build":
         counts = pipeline.build_warehouse(spark, w.orig_raw, w.perf_raw, output_dir(spark, "warehouse"),
-                                          fail_on_error=not args.allow_errors)
+                                          w.default_months, fail_on_error=not args.allow_errors)
         counts.show(truncate=False)
     elif args.command == "backtest":
         pipeline.publish_backtest(w.backtest, output_dir(spark, "backtest")).show(truncate=False)

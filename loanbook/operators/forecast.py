@@ -141,7 +141,7 @@ def segment_matrices(trailing: DataFrame, pooled: DataFrame, start: DataFrame, m
                     own_row.alias("own_row")))
 
 
-def _pack_matrix(matrices: DataFrame, keys, states) -> DataFrame:
+def pack_matrix(matrices: DataFrame, keys, states) -> DataFrame:
     """Rows of (keys, from_state, to_state, probability) as one array<array<double>> per key."""
     cells = [F.array(*[F.max(F.when((F.col("from_state") == i) & (F.col("to_state") == j), F.col("probability")))
                        for j in states]) for i in states]
@@ -154,7 +154,7 @@ def _pack_vector(start: DataFrame, keys, states) -> DataFrame:
         for s in states]).alias("vector"))
 
 
-def _project(vector, matrix, n: int, horizon: int):
+def project(vector, matrix, n: int, horizon: int):
     """``vector`` times ``matrix`` to the power ``horizon``, as ``horizon`` one-month steps."""
     idx = F.sequence(F.lit(0), F.lit(n - 1))
 
@@ -173,15 +173,15 @@ def project_states(start: DataFrame, pooled: DataFrame, segments: DataFrame, hor
     n = len(states)
     names = F.array(*[F.lit(s) for s in states])
     v1 = (_pack_vector(start, ["cutoff_month"], states)
-          .join(_pack_matrix(pooled.where(F.col("version") == "v1"), ["cutoff_month"], states), "cutoff_month")
+          .join(pack_matrix(pooled.where(F.col("version") == "v1"), ["cutoff_month"], states), "cutoff_month")
           .select("cutoff_month", F.lit("v1").alias("version"), F.lit(None).cast("int").alias("vintage_year"),
                   "vector", "matrix"))
     v2 = (_pack_vector(start, ["cutoff_month", "vintage_year"], states)
-          .join(_pack_matrix(segments, ["cutoff_month", "vintage_year"], states), ["cutoff_month", "vintage_year"])
+          .join(pack_matrix(segments, ["cutoff_month", "vintage_year"], states), ["cutoff_month", "vintage_year"])
           .select("cutoff_month", F.lit("v2").alias("version"), "vintage_year", "vector", "matrix"))
     return (v1.unionByName(v2)
             .select("cutoff_month", "version", "vintage_year",
-                    F.posexplode(_project(F.col("vector"), F.col("matrix"), n, horizon)).alias("pos", "expected_loans"))
+                    F.posexplode(project(F.col("vector"), F.col("matrix"), n, horizon)).alias("pos", "expected_loans"))
             .select("cutoff_month", "version", "vintage_year",
                     F.element_at(names, F.col("pos") + 1).alias("state"), "expected_loans"))
 

@@ -8,7 +8,7 @@ Jobs that write use an output folder per job and source folder
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import extracts, forecast, panel, portfolio, profiles, quality, reports, staging
+from loanbook.operators import extracts, forecast, panel, portfolio, profiles, quality, reports, risk, staging
 from loanbook.plans import pipeline
 from loanbook.plans.session import source_output_dir
 from loanbook.plans.warehouse import warehouse
@@ -307,6 +307,24 @@ def quality_report(spark, raw_dir) -> DataFrame:
     return _w(spark, raw_dir).quality_report()
 
 
+# Risk studies.
+def portfolio_rollforward(spark, raw_dir) -> DataFrame:
+    return risk.portfolio_rollforward(_w(spark, raw_dir).panel)
+
+
+def competing_risks(spark, raw_dir) -> DataFrame:
+    return risk.competing_risks(_w(spark, raw_dir).loans)
+
+
+def default_definition_study(spark, raw_dir) -> DataFrame:
+    return risk.default_definition_study(_w(spark, raw_dir).panel)
+
+
+def stress_test_losses(spark, raw_dir) -> DataFrame:
+    w = _w(spark, raw_dir)
+    return risk.stress_test_losses(w.panel, w.loans, w.performance, w.cutoffs, w.matrices, w.horizon, w.default_months)
+
+
 # Tape ingest.
 def read_tape(spark, raw_dir) -> DataFrame:
     return tapes.read_tape(_w(spark, raw_dir).tape_lines)
@@ -340,4 +358,5 @@ def stream_performance_upsert(spark, raw_dir) -> DataFrame:
 
 def build_warehouse(spark, raw_dir) -> DataFrame:
     w = _w(spark, raw_dir)
-    return pipeline.build_warehouse(spark, w.orig_raw, w.perf_raw, source_output_dir(spark, "warehouse", raw_dir))
+    return pipeline.build_warehouse(spark, w.orig_raw, w.perf_raw, source_output_dir(spark, "warehouse", raw_dir),
+                                    w.default_months)

@@ -13,7 +13,7 @@ from loanbook.operators.panel import LOAN_MONTHS_SQL
 from loanbook.operators.portfolio import (DELINQUENCY_EPISODES_SQL, LOAN_DIMENSION_SQL, ROLL_RATES_SQL,
                                           STATE_TRANSITIONS_SQL, VINTAGE_CURVES_SQL)
 from loanbook.operators.staging import STAGE_ORIGINATIONS_SQL, STAGE_PERFORMANCE_SQL
-from loanbook.plans.session import materialize
+from loanbook.plans.session import store, store_by_loan
 from loanbook.sources.tables import export_csv, write_table
 
 log = logging.getLogger(__name__)
@@ -22,18 +22,6 @@ WAREHOUSE_TABLES = ["originations", "performance", "panel", "loans", "curves", "
                     "episodes"]
 
 
-def _write_bucketed(df: DataFrame, path: str, table: str, buckets: int) -> DataFrame:
-    """Store ``df`` bucketed and sorted by loan_id and return the stored table.
-
-    Readers of a bucketed table get its ``loan_id`` hash partitioning for free, so the
-    per-loan aggregates and windows of the portfolio tables run without a shuffle.
-    """
-    spark = df.sparkSession
-    (df.write.mode("overwrite").format("parquet").option("path", path)
-     .bucketBy(buckets, "loan_id").sortBy("loan_id", "reporting_month").saveAsTable(table))
-    return spark.table(table)
-
-
 def build_warehouse(spark: SparkSession, orig_raw: DataFrame, perf_raw: DataFrame, target: str,
                     default_months: int = 3, max_mob: int = 360, panel_buckets: int = None,
                     fail_on_error: bool = False) -> DataFrame:
@@ -53,9 +41,8 @@ def build_warehouse(spark: SparkSession, orig_raw: DataFrame, perf_raw: DataFram
     performance = spark.read.parquet(f"{root}/performance")
 
     # The panel is stored once, bucketed by loan, and all five portfolio tables read it.
-    buckets = panel_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     built = panel.panel_from_typed(performance, originations, default_months)
-    stored_panel = _write_bucketed(built, f"{root}/panel", "loanbook_panel", buckets)
+    stored_panel = store_by_loan(built, f"{root}/panel", panel_buckets)
     counts["panel"] = stored_panel.count()
 
     origs = originations.dropDuplicates()
@@ -106,7 +93,7 @@ def export_bi_extracts(extract_frames: dict, target: str) -> DataFrame:
     spark = next(iter(extract_frames.values())).sparkSession
     rows = []
     for name in ["vintage_curves", "roll_rates", "episode_outcomes", "forecast_backtest"]:
-        df = materialize(extract_frames[name])
+        df = store(extract_frames[name], name)
         written = export_csv(df, f"{target.rstrip('/')}/{name}", extracts.SORT_KEYS[name],
                              extracts.HEADINGS[name])
         rows.append((name, written))

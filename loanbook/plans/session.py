@@ -1,46 +1,55 @@
-"""Session-level settings the jobs rely on: where to checkpoint and where to write.
+"""Session-level settings the jobs rely on, and the tables they store between steps.
 
-Both locations must be shared storage on a cluster. The checkpoint folder comes from the
-session (``spark.checkpoint.dir``), or lies in its warehouse.
+Both locations must be shared storage on a cluster. The folder of intermediate tables comes
+from the session (``spark.checkpoint.dir``), or lies in its warehouse.
 """
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "loanbook.output.dir"
+DEFAULT_MONTHS_CONF = "loanbook.default.months"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from ``spark.checkpoint.dir`` if needed; without that
-    setting, a folder in the warehouse, which a cluster shares too."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        sc.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    return sc.getCheckpointDir()
+def default_months(spark: SparkSession) -> int:
+    """Months late at which a loan counts as defaulted: 3 unless the session sets it."""
+    return int(spark.conf.get(DEFAULT_MONTHS_CONF, "3"))
 
 
-ADAPTIVE = "spark.sql.adaptive.enabled"
+def _new_folder(spark: SparkSession, name: str) -> str:
+    base = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stored")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
 
-    The result survives the loss of executors, and it keeps the physical partitioning of
-    ``df`` (the panel's ``loan_id`` hash partitioning), so later operators keyed the same
-    way need no new shuffle. An adaptive plan does not expose its final partitioning, so
-    the checkpointed plan itself is planned statically; queries that read the result stay
-    adaptive.
+    The result survives the loss of executors, and its readers scan only the columns and
+    row groups that they need.
+    """
+    path = _new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_by_loan(df: DataFrame, path: str = None, buckets: int = None) -> DataFrame:
+    """Like ``store``, bucketed by ``loan_id``: work per loan on the result needs no shuffle.
+
+    ``path`` is replaced; without one a new folder is made. Spark keeps bucketing in the
+    catalog, so the table gets an entry of its own there, which goes again once the table
+    is resolved; its files stay.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    adaptive = spark.conf.get(ADAPTIVE, "true")
-    spark.conf.set(ADAPTIVE, "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        spark.conf.set(ADAPTIVE, adaptive)
+    table = f"loanbook_{uuid.uuid4().hex}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.mode("overwrite").format("parquet").option("path", path or _new_folder(spark, "by-loan"))
+     .bucketBy(buckets, "loan_id").sortBy("loan_id", "reporting_month").saveAsTable(table))
+    result = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return result
 
 
 def output_dir(spark: SparkSession, name: str) -> str:

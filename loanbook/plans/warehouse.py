@@ -1,10 +1,10 @@
 """The warehouse of one raw-table folder, built lazily and shared by all queries.
 
 Every portfolio table, report and check starts from the panel, so the panel is built once
-per session and folder and materialized in the checkpoint folder (which keeps its
-``loan_id`` partitioning and cuts its lineage). Small derived tables that several
-queries read (loans, curves, rolls, transitions, episodes) are materialized the same way;
-the rest are plain lazy DataFrames that Catalyst plans end to end.
+per session and state of the raw files, and stored as Parquet bucketed by ``loan_id``.
+Derived tables that several queries read (loans, curves, rolls, transitions, episodes) are
+stored too; the rest, typing included, are lazy DataFrames, so that a query scans only the
+raw columns it needs.
 """
 
 from functools import cached_property
@@ -12,8 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import extracts, forecast, panel, portfolio, quality, staging
-from loanbook.plans.session import materialize
-from loanbook.sources.tables import read_raw
+from loanbook.plans.session import default_months, store, store_by_loan
+from loanbook.sources.tables import files_state, read_raw
 
 _CACHE = {}
 
@@ -42,15 +42,15 @@ class Warehouse:
     def tape_lines(self) -> DataFrame:
         return read_raw(self.spark, self.raw_dir, "tape_lines")
 
-    @cached_property
+    @property
     def originations(self) -> DataFrame:
-        """Typed originations, repeated rows kept (stored once: checks and profiles reuse it)."""
-        return materialize(staging.stage_originations(self.orig_raw))
+        """Typed originations, repeated rows kept."""
+        return staging.stage_originations(self.orig_raw)
 
-    @cached_property
+    @property
     def performance(self) -> DataFrame:
-        """Typed performance rows, repeated rows kept (stored once: checks and profiles reuse it)."""
-        return materialize(staging.stage_performance(self.perf_raw))
+        """Typed performance rows, repeated rows kept."""
+        return staging.stage_performance(self.perf_raw)
 
     @property
     def origs(self) -> DataFrame:
@@ -60,11 +60,11 @@ class Warehouse:
     # Panel and portfolio tables.
     @cached_property
     def panel(self) -> DataFrame:
-        return materialize(panel.panel_from_typed(self.performance, self.originations, self.default_months))
+        return store_by_loan(panel.panel_from_typed(self.performance, self.originations, self.default_months))
 
     @cached_property
     def loans(self) -> DataFrame:
-        return materialize(portfolio.loan_dimension(self.origs, self.panel))
+        return store(portfolio.loan_dimension(self.origs, self.panel), "loans")
 
     @property
     def windows(self) -> DataFrame:
@@ -72,7 +72,7 @@ class Warehouse:
 
     @cached_property
     def curves(self) -> DataFrame:
-        return materialize(portfolio.vintage_curves(self.windows, self.max_mob))
+        return store(portfolio.vintage_curves(self.windows, self.max_mob), "curves")
 
     @property
     def pairs(self) -> DataFrame:
@@ -80,11 +80,11 @@ class Warehouse:
 
     @cached_property
     def rolls(self) -> DataFrame:
-        return materialize(portfolio.roll_rates(self.pairs))
+        return store(portfolio.roll_rates(self.pairs), "rolls")
 
     @cached_property
     def transitions(self) -> DataFrame:
-        return materialize(portfolio.state_transitions(self.pairs))
+        return store(portfolio.state_transitions(self.pairs), "transitions")
 
     @property
     def runs(self) -> DataFrame:
@@ -92,36 +92,36 @@ class Warehouse:
 
     @cached_property
     def episodes(self) -> DataFrame:
-        return materialize(portfolio.delinquency_episodes(self.panel))
+        return store(portfolio.delinquency_episodes(self.panel), "episodes")
 
     # Forecast.
     @cached_property
     def cutoffs(self) -> DataFrame:
-        return materialize(forecast.backtest_cutoffs(self.panel, self.horizon, self.lookback))
+        return store(forecast.backtest_cutoffs(self.panel, self.horizon, self.lookback), "cutoffs")
 
     @cached_property
     def trailing(self) -> DataFrame:
-        return materialize(forecast.trailing_transitions(self.transitions, self.cutoffs, self.lookback,
-                                                         self.default_months))
+        return store(forecast.trailing_transitions(self.transitions, self.cutoffs, self.lookback,
+                                                   self.default_months), "trailing")
 
-    @cached_property
+    @property
     def matrices(self) -> DataFrame:
-        return materialize(forecast.transition_matrix(self.trailing, self.cutoffs, self.default_months))
+        return forecast.transition_matrix(self.trailing, self.cutoffs, self.default_months)
 
     @cached_property
     def start(self) -> DataFrame:
-        return materialize(forecast.starting_population(self.panel, self.loans, self.cutoffs, self.horizon,
-                                                        self.default_months))
+        return store(forecast.starting_population(self.panel, self.loans, self.cutoffs, self.horizon,
+                                                  self.default_months), "start")
 
-    @cached_property
+    @property
     def segments(self) -> DataFrame:
-        return materialize(forecast.segment_matrices(self.trailing, self.matrices, self.start, self.min_obs,
-                                                     self.default_months))
+        return forecast.segment_matrices(self.trailing, self.matrices, self.start, self.min_obs,
+                                         self.default_months)
 
-    @cached_property
+    @property
     def projection(self) -> DataFrame:
-        return materialize(forecast.project_states(self.start, self.matrices, self.segments, self.horizon,
-                                                   self.default_months))
+        return forecast.project_states(self.start, self.matrices, self.segments, self.horizon,
+                                       self.default_months)
 
     @property
     def forecast_v1(self) -> DataFrame:
@@ -133,7 +133,7 @@ class Warehouse:
 
     @cached_property
     def backtest(self) -> DataFrame:
-        return materialize(forecast.markov_backtest(self.cutoffs, self.start, self.forecast_v1, self.forecast_v2))
+        return store(forecast.markov_backtest(self.cutoffs, self.start, self.forecast_v1, self.forecast_v2), "backtest")
 
     # Checks.
     def tables(self) -> dict:
@@ -160,8 +160,13 @@ class Warehouse:
 
 
 def warehouse(spark: SparkSession, raw_dir: str, **params) -> Warehouse:
-    """The shared warehouse of ``raw_dir`` for this Spark application and parameters."""
+    """The shared warehouse of ``raw_dir`` for this Spark application and parameters.
+
+    It is built anew when a file in the folder was added, removed or changed.
+    """
+    params = {"default_months": default_months(spark)} | params
     key = (spark.sparkContext.applicationId, raw_dir.rstrip("/"), tuple(sorted(params.items())))
-    if key not in _CACHE:
-        _CACHE[key] = Warehouse(spark, raw_dir, **params)
-    return _CACHE[key]
+    state = files_state(spark, raw_dir)
+    if key not in _CACHE or _CACHE[key][0] != state:
+        _CACHE[key] = state, Warehouse(spark, raw_dir, **params)
+    return _CACHE[key][1]

@@ -13,6 +13,12 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(raw_dir.rstrip("/") + "/" + name + ".parquet")
 
 
+def files_state(spark: SparkSession, folder: str) -> tuple:
+    """Number of files below ``folder`` and a digest of their names, sizes and times; no file is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def write_table(df: DataFrame, target: str, partition_by=None, replace_partitions: bool = False) -> int:
     """Replace the table at ``target`` (or only the partitions ``df`` holds) and return the
     number of rows stored."""

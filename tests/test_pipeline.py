@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from loanbook.__main__ import main
-from loanbook.operators import portfolio
+from loanbook.operators import portfolio, quality
 from loanbook.plans import pipeline
 from loanbook.plans.warehouse import warehouse
 
@@ -50,12 +50,16 @@ def test_rebuild_gives_same_tables(spark, built):
 
 
 def test_stored_panel_needs_no_shuffle_for_loan_work(spark, built):
-    stored = spark.table("loanbook_panel")
-    df = portfolio.loan_history(stored)
+    w, _, _ = built
+    df = portfolio.loan_history(w.panel)
     df.write.format("noop").mode("overwrite").save()
     assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_builds_leave_no_catalog_entry(spark, built):
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("loanbook")]
+
+
 def test_backtest_table_and_csv(spark, sf0001):
     w = warehouse(spark, sf0001)
     target = tempfile.mkdtemp(prefix="backtest-")
@@ -88,7 +92,10 @@ def test_bi_extracts(spark, sf0001):
 
 def test_command_line_build(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cli-")
-    assert main(["build", "--raw", sf0001, "--out", out]) == 0
+    with pytest.raises(quality.QualityError):  # the stored tables repeat rows, which fails a check
+        main(["build", "--raw", sf0001, "--out", out])
+    assert os.path.isdir(os.path.join(out, "warehouse", "quality_report"))
+    assert main(["build", "--raw", sf0001, "--out", out, "--allow-errors"]) == 0
     assert os.path.isdir(os.path.join(out, "warehouse", "panel"))
     assert main(["load-tapes", "--raw", sf0001, "--out", out]) in (0, 1)
     assert os.path.isdir(os.path.join(out, "tape_load", "perf_raw"))

@@ -1,7 +1,13 @@
 """Plan shape: no Python in the hot path, one shuffle of the loan-months, pushed-down scans."""
 
+import os
+import re
+import tempfile
+
 from loanbook.operators import panel, portfolio
+from loanbook.plans import jobs
 from loanbook.sources.tables import read_raw
+from tapes_builder import frames, orig_row, perf_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF", "FlatMapGroupsInPandas")
 
@@ -37,3 +43,22 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(reporting_period), GreaterThanOrEqual(reporting_period,202001)]" in plan
     assert "ReadSchema: struct<loan_id:string,reporting_period:string,delinquency_status:string>" in plan
+
+
+def scanned_columns(df):
+    schemas = re.findall(r"ReadSchema: struct<(.*?)>[,\s]", executed_plan(df) + "\n")
+    return [{column.split(":")[0] for column in schema.split(",")} for schema in schemas]
+
+
+def test_profiles_read_only_their_own_columns(spark, sf0001):
+    assert {"zero_balance_code"} in scanned_columns(jobs.profile_exit_codes(spark, sf0001))
+    assert {"vintage_year", "loan_id", "reporting_month"} in scanned_columns(jobs.profile_vintages(spark, sf0001))
+
+
+def test_storing_leaves_adaptive_execution_alone_and_notices_changed_tables(spark):
+    folder = tempfile.mkdtemp(prefix="raw-")
+    for months in (["0", "0"], ["0", "0", "1"]):
+        for name, df in zip(("orig_raw", "perf_raw"), frames(spark, [orig_row("A")], perf_rows("A", "202001", months))):
+            df.write.mode("overwrite").parquet(os.path.join(folder, name + ".parquet"))
+        assert jobs.loan_months(spark, folder).count() == len(months)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
