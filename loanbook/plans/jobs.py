@@ -8,7 +8,7 @@ Jobs that write use an output folder per job and source folder
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import extracts, forecast, panel, portfolio, profiles, quality, reports, risk, staging
+from loanbook.operators import extracts, forecast, panel, portfolio, profiles, quality, reports, risk, scorecard, staging
 from loanbook.plans import pipeline
 from loanbook.plans.session import source_output_dir
 from loanbook.plans.warehouse import warehouse
@@ -325,6 +325,13 @@ def stress_test_losses(spark, raw_dir) -> DataFrame:
     return risk.stress_test_losses(w.panel, w.loans, w.performance, w.cutoffs, w.matrices, w.horizon, w.default_months)
 
 
+def default_scorecard(spark, raw_dir) -> DataFrame:
+    """Learn and store a default scorecard; return the scores of later cut-offs and of today's live loans."""
+    w = _w(spark, raw_dir)
+    observations = scorecard.scorecard_observations(w.panel, w.loans, w.cutoffs, w.horizon, w.default_months)
+    return pipeline.publish_scorecard(observations, source_output_dir(spark, "default_scorecard", raw_dir))
+
+
 # Tape ingest.
 def read_tape(spark, raw_dir) -> DataFrame:
     return tapes.read_tape(_w(spark, raw_dir).tape_lines)

@@ -8,7 +8,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from loanbook.operators import extracts, forecast, panel, portfolio, quality, staging
+from loanbook.operators import extracts, forecast, panel, portfolio, quality, scorecard, staging
 from loanbook.operators.panel import LOAN_MONTHS_SQL
 from loanbook.operators.portfolio import (DELINQUENCY_EPISODES_SQL, LOAN_DIMENSION_SQL, ROLL_RATES_SQL,
                                           STATE_TRANSITIONS_SQL, VINTAGE_CURVES_SQL)
@@ -88,6 +88,21 @@ def publish_backtest(backtest: DataFrame, target: str) -> DataFrame:
     return stored
 
 
+def publish_scorecard(observations: DataFrame, target: str, learn_until: str = scorecard.LEARN_UNTIL) -> DataFrame:
+    """Learn a scorecard from the cut-offs up to ``learn_until``, store its weights under ``target`` and
+    return the scores of all later observations; how well they rank back-test loans is stored and logged."""
+    spark = observations.sparkSession
+    root = target.rstrip("/")
+    observations = store(observations, "scorecard-observations")
+    early = F.col("cutoff_month") <= F.lit(learn_until).cast("date")
+    write_table(scorecard.learn_scorecard(observations.where(early)), f"{root}/weights")
+    scored = scorecard.score_loans(observations.where(~early), spark.read.parquet(f"{root}/weights"))
+    write_table(scorecard.ranking_quality(scored), f"{root}/ranking_quality")
+    for r in spark.read.parquet(f"{root}/ranking_quality").collect():
+        log.info("scorecard: %s back-test loans, %s defaults, %s of pairs ranked right", r.loans, r.defaults, r.ranked_right)
+    return scored
+
+
 def export_bi_extracts(extract_frames: dict, target: str) -> DataFrame:
     """Write each extract as an ordered CSV file with headers; return rows per file."""
     spark = next(iter(extract_frames.values())).sparkSession
