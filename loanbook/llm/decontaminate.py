@@ -15,25 +15,40 @@ from loanbook.llm.sieve import build_sieve, passes
 from loanbook.llm.storage import stored
 from loanbook.llm.text_arrays import hash_words, mix, ragged, slices
 
-#: Places that each mask reads; every mask spans ``SPAN`` words.
-MASKS = ((0, 1, 2, 4, 7, 9, 10), (0, 1, 3, 4, 8, 9, 10), (0, 2, 3, 5, 7, 8, 10))
+#: Places that each mask reads; every mask spans up to ``SPAN`` words. Whichever two of these are
+#: changed, one mask reads neither. A window of 13 words at 80 % has no more than two changes.
+MASKS = ((0, 1, 2, 4, 5, 6), (0, 1, 3, 5, 8, 9), (0, 2, 4, 7, 9, 10), (0, 3, 6, 7, 8, 10), (1, 2, 3, 5, 7, 8),
+         (1, 5, 6, 7, 9, 10), (2, 3, 4, 6, 8, 9))
 SPAN = 11
-_FACTORS = mix(np.arange(1, 8, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, SPAN, dtype=np.uint64)) | np.uint64(1)
 
 
-def _windows(words):
-    """First word of every window that lies in one text."""
-    counts = np.maximum(np.diff(words.offsets) - SPAN + 1, 0)
-    return ragged(words.offsets[:-1], counts)
+def _seeds(words, lengths, whole=False):
+    """First words and hashes of all windows, by mask, and of all runs of the shorter ``lengths``;
+    with ``whole``, only of runs that are a whole text."""
+    sizes = np.diff(words.offsets)
+    windows = ragged(words.offsets[:-1], np.maximum(sizes - SPAN + 1, 0))
+    for number, mask in enumerate(MASKS):
+        yield windows, _hashes(words.hashes, windows, mask, number)
+    for length in lengths:
+        runs = ragged(words.offsets[:-1], sizes == length if whole else np.maximum(sizes - length + 1, 0))
+        yield runs, _hashes(words.hashes, runs, range(length), len(MASKS) + length)
 
 
-def _seeds(hashes, windows, mask):
-    total = np.full(len(windows), mask, np.uint64)
-    for factor, place in zip(_FACTORS, MASKS[mask]):
-        total += hashes[windows + place] * factor
+def _hashes(hashes, starts, places, kind):
+    total = np.full(len(starts), kind, np.uint64)
+    for factor, place in zip(_FACTORS, places):
+        total += hashes[starts + place] * factor
     return mix(total)
 
 
+def _by_place(seeds):
+    """Places and hashes of several kinds as two arrays in order of place."""
+    at, keys = (np.concatenate(parts) for parts in zip(*seeds))
+    order = np.argsort(at, kind="stable")
+    return at[order], keys[order]
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", window: int = 13,
                   similarity: float = 0.8) -> DataFrame:
@@ -42,8 +57,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
     A passage is shared if, in some stretch of ``window`` words (all of a shorter item), at least
     ``similarity`` of the words are equal in place; letter case and punctuation do not count.
-    Items of fewer than ``SPAN`` words are too short to tell and match nothing; so do null and
-    empty texts. A document with a null id can't be named and is left out.
+    Items of fewer than ``SPAN`` words must occur word for word; null and empty texts match
+    nothing. A document with a null id can't be named and is left out.
 
     The documents' windows pass a fixed-size filter of the benchmark's hashes before they are
     joined with them, so only text around hits is shuffled, whatever the benchmark's size.
@@ -51,11 +66,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     def items(batches):
         for batch in slices(batches):
             words = hash_words(pc.utf8_lower(pc.fill_null(batch.column(1), "")))
-            windows = _windows(words)
-            item = np.searchsorted(words.offsets, windows, "right") - 1
-            seeds = np.stack([_seeds(words.hashes, windows, m) for m in range(len(MASKS))], axis=1).ravel()
-            cuts = np.searchsorted(item, np.arange(batch.num_rows + 1)) * len(MASKS)
-            places = np.repeat(windows - words.offsets[item], len(MASKS))
+            at, seeds = _by_place(_seeds(words, range(1, SPAN), whole=True))
+            item = np.searchsorted(words.offsets, at, "right") - 1
+            cuts = np.searchsorted(item, np.arange(batch.num_rows + 1))
+            places = at - words.offsets[item]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), _lists(words.offsets, words.hashes), _lists(cuts, seeds), _lists(cuts, places)],
                 ["item_id", "item_words", "seeds", "places"])
@@ -63,22 +77,21 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     def regions(batches):
         for batch in slices(batches):
             words = hash_words(pc.utf8_lower(pc.fill_null(batch.column(1), "")))
-            windows = _windows(words)
-            seeds = np.stack([_seeds(words.hashes, windows, m) for m in range(len(MASKS))], axis=1)
-            row, mask = np.nonzero(passes(sieve.value, seeds.ravel()).reshape(seeds.shape))
-            if not len(row):
+            hits = ((starts, keys, passes(sieve.value, keys)) for starts, keys in _seeds(words, lengths))
+            at, seeds = _by_place([(starts[hit], keys[hit]) for starts, keys, hit in hits])
+            if not len(at):
                 continue
-            at, doc = windows[row], np.searchsorted(words.offsets, windows[row], "right") - 1
+            doc = np.searchsorted(words.offsets, at, "right") - 1
             new = np.flatnonzero(np.append(True, (np.diff(at) > window) | (np.diff(doc) > 0)))
             first = np.maximum(at[new] - window, words.offsets[doc[new]])
             last = np.append(at[new[1:] - 1], at[-1]) + SPAN + window
             last = np.minimum(last, words.offsets[doc[new] + 1])
-            cuts = np.append(new, len(row))
+            cuts = np.append(new, len(at))
             sizes = last - first
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(doc[new])), pa.array(first - words.offsets[doc[new]]),
                 _lists(np.append(0, np.cumsum(sizes)), words.hashes[ragged(first, sizes)]),
-                _lists(cuts, seeds[row, mask]), _lists(cuts, at - words.offsets[doc])],
+                _lists(cuts, seeds), _lists(cuts, at - words.offsets[doc])],
                 ["doc_id", "first", "words", "seeds", "places"])
 
     lists = "seeds array<long>, places array<long>"
@@ -89,6 +102,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     item_seeds = items.select("item_id", pairs).select("item_id", F.col("hit.seeds").alias("seed"),
                                                        F.col("hit.places").alias("item_place"))
     sieve = build_sieve(item_seeds, "seed")
+    size = F.size("item_words")
+    lengths = [n for n, in items.where((size > 0) & (size < SPAN)).select(size).distinct().collect()]  # ten at most
     found = stored(docs.where(F.col(doc_id).isNotNull())
                    .select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
                    .mapInArrow(regions, f"doc_id long, first long, words array<long>, {lists}")
