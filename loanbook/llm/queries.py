@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loanbook.llm import (decontaminate, line_dedup, mixing, near_duplicates, outliers, pseudonyms, shards,
                           token_files, toxicity, warc)
@@ -52,10 +52,11 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.judge_documents(table(spark, folder, "documents"))
 
 
-def tokenize_documents(spark: SparkSession, folder: str, docs: DataFrame = None) -> DataFrame:
-    """Write the token ids of all documents to binary files and read them back."""
+def tokenize_documents(spark: SparkSession, folder: str, docs: DataFrame = None, order: Column = None) -> DataFrame:
+    """Write the token ids of all documents to binary files, by id or in another order, and read them back."""
     docs = table(spark, folder, "documents") if docs is None else docs
-    files = token_files.write_tokens(docs, "doc_id", "text", tokenizer_file(), END_ID, fresh_folder(spark, "tokens"))
+    files = token_files.write_tokens(docs, "doc_id", "text", tokenizer_file(), END_ID, fresh_folder(spark, "tokens"),
+                                     order=order)
     return token_files.read_tokens(files).select(
         "doc_id", "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"))

@@ -1,4 +1,4 @@
-"""Token ids of a corpus in compact binary files, in document order, and back.
+"""Token ids of a corpus in compact binary files, in a chosen order, and back.
 
 A file holds blocks of Simple-8b words (see :mod:`loanbook.llm.simple8b`), then a footer: the
 byte offset and sizes of every block and the id and length of every document. All numbers are
@@ -10,7 +10,7 @@ import uuid
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from loanbook.llm import simple8b
 from loanbook.llm.storage import stored
@@ -23,11 +23,12 @@ FILE_SCHEMA = "part long, number long, path string, documents long, ids long"
 
 
 def write_tokens(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id: int, folder: str,
-                 file_ids: int = 1 << 25) -> DataFrame:
-    """Tokenize every text, append ``end_id``, and write the ids in ascending ``doc_id`` order.
+                 file_ids: int = 1 << 25, order: Column = None) -> DataFrame:
+    """Tokenize every text, append ``end_id``, and write the ids in ascending order of
+    ``order``, by default the ``doc_id``.
 
     Returns the files in that order: ``path``, ``documents``, ``ids`` and ``start``, the number of
-    ids in all files before. A null text is empty and a null id comes first; rows with equal ids
+    ids in all files before. A null text is empty and a null key comes first; rows with equal keys
     lie side by side. A file is closed after ``file_ids`` ids. Files are named per task attempt
     and listed when the task commits, so a lost executor leaves no trace in the result.
     """
@@ -48,9 +49,10 @@ def write_tokens(docs: DataFrame, doc_id: str, text: str, tokenizer: str, end_id
         if writer is not None:
             yield writer.close(batch.column(2)[0].as_py(), number, f"{folder}/{name}")
 
-    ordered = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-               .withColumn("part", F.spark_partition_id().cast("long")))
+    key = F.col(doc_id).cast("long")
+    ordered = (docs.select(key.alias("doc_id"), F.col(text).alias("text"), (key if order is None else order).alias("order"))
+               .repartitionByRange("order").sortWithinPartitions("order")
+               .select("doc_id", "text", F.spark_partition_id().cast("long").alias("part")))
     files = stored(ordered.mapInArrow(write, FILE_SCHEMA), "token-files")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
