@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: What stands before a secret: ``password=``, ``TOKEN = "``, ``"token": "`` and the like.
+_NAMED = r"(?i:password|token)[\"']?\s{0,4}[=:]\s{0,4}[\"']?"
 #: What is looked for; an earlier kind wins where two match at the same place.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<=password=)\w+|(?<=token = \")\w+",
+    "secret": rf"(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|(?<!\w)(?=\w)(?<={_NAMED})\w+",
     "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "date": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])|(?<![\d./])\d\d([./])\d\d\1\d{4}(?!\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)",
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)"
+             r"|(?<![\w+])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w.+-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\w-])",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
 }
@@ -28,13 +31,13 @@ def pseudonymize(docs: DataFrame, text: str, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; adds ``replaced``, how many values.
 
     Replaced are e-mail addresses, access keys and passwords, IPv4 addresses, dates (ISO, and day
-    and month with dots or slashes), international phone numbers, social security numbers and card
-    numbers. A number that fails its check (a card's check digit, a date not in the calendar) is not
+    and month with dots or slashes), phone numbers (international, and national ones of ten digits),
+    social security numbers and card numbers. A number that fails its check (a card's check digit, a date not in the calendar) is not
     personal data and stays. A null text stays null with ``replaced`` 0. Keep ``key`` secret: with
     it the pseudonyms of numbers can be turned back.
     """
     # every kind has one of these; most texts have none, and need no closer look
-    found = F.when(F.col(text).rlike("[0-9@=]|AKIA"), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
+    found = F.when(F.col(text).rlike("[0-9@=]|AKIA|(?i:password|token)"), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
     # a value that fails its check is its own pseudonym
     swap = F.transform("_found", lambda value: _pseudonym(value, key))
     pieces = F.split(text, _ANY, -1)
@@ -50,7 +53,7 @@ def _pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     kinds = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items() if kind != "secret"}
     prefix = F.regexp_extract(value, r"^\+\d{1,3}?(?=[ .(-])|^\+\d", 0)  # a phone's country code stays
-    country = F.length(prefix) - 1
+    country = F.greatest(F.length(prefix) - 1, F.lit(0))  # a national number has none
     return (F.when(kinds["email"], _email(value, key))
             .when(kinds["address"], _address(value, key))
             .when(kinds["date"], _date(value, key))
