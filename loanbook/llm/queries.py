@@ -4,8 +4,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loanbook.llm import (decontaminate, line_dedup, mixing, near_duplicates, outliers, pseudonyms, shards,
-                          token_files, toxicity, warc)
+from loanbook.llm import (conversation_trie, decontaminate, lexical_search, line_dedup, mixing, near_duplicates, outliers,
+                          pseudonyms, quality_classifier, shards, token_files, toxicity, warc)
 from loanbook.llm.storage import fresh_folder, table
 
 SHARDS = 24
@@ -85,3 +85,24 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document by models learned from four fifths of the labels."""
     return toxicity.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item, by keywords."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def trace_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all conversations, each rebuilt on the first turns of its group of twenty."""
+    conv_id = F.col("conv_id")
+    nodes, ends = conversation_trie.build_trie(
+        table(spark, folder, "conversations"), base=conv_id - conv_id % 20,
+        borrowed=F.crc32(conv_id.cast("string").cast("binary")) % 4, most_borrowed=3)
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return (nodes.join(conversation_trie.digest_members(ends), ["conv_id", "depth"], "left")
+            .withColumn("ends_sha256", F.coalesce("ends_sha256", nobody)))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a classifier learned from two thirds of the labels."""
+    return quality_classifier.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
