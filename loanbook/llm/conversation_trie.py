@@ -113,7 +113,7 @@ def _power(base: int, prime: int, exponent: Column) -> Column:
     """``base`` to the power of ``exponent`` (below 2^36), modulo ``prime``."""
     result = F.lit(1)
     for shift in range(0, 36, 6):
-        factors = F.lit([pow(base, digit << shift, prime) for digit in range(64)])
+        factors = F.lit([pow(base, digit << shift, prime) for digit in range(64)]).cast("array<long>")
         result = result * F.get(factors, F.shiftright(exponent, shift).bitwiseAND(F.lit(63)).cast("int")) % prime
     return result
 

@@ -61,7 +61,7 @@ def test_nodes_equal_those_of_rebuilt_conversations(spark, monkeypatch, piece, d
     for conv in [*range(45), *range(70, 90), 1007]:  # 60 and 1000, the bases of some, are absent
         for turn in range(pick.choice([1, 2, 3, 5, 9])):
             rows.append((conv, turn, pick.choice(["user", "assistant"]), pick.choice(["a", "b c", ""]) if turn else "hello there"))
-    rows += [(200, t, "user", "same") for t in range(40)] + [(c, t, "user", "same") for c in range(201, 216) for t in range(7)]
+    rows += [(200, t, "user", "same") for t in range(150)] + [(c, t, "user", "same") for c in range(201, 216) for t in range(7)]
     rows += [(5, None, None, None), (6, None, "user", "first"), (7, 99, "user", None), (7, 100, "us", "er"), (7, 101, "user", "")]
     rows += [(8, 50, "user", "copy"), (8, 50, "user", "copy"), (9, 60, "user", "long " * 30_000)]
     pick.shuffle(rows)
