@@ -15,6 +15,8 @@ from loanbook.llm.text_arrays import PUNCTUATION, WHITESPACE, hash_words, mix, s
 
 #: Weights sent to every task: two to the power of this many.
 FEATURE_BITS = 20
+#: Documents that one task learns from.
+SHARE = 5000
 #: Every byte that is no ASCII punctuation: what is left between them are runs of symbols.
 _NO_SYMBOLS = bytes(b for b in range(256) if b not in PUNCTUATION or b in WHITESPACE)
 
@@ -80,8 +82,8 @@ def _distances(row, hashes):
 def learn_weights(labelled: DataFrame, epochs: int = 3, rate: float = 1.0, l1: float = 0.02, l2: float = 0.0) -> np.ndarray:
     """Weights learned from ``text`` and ``label`` of documents with a ``doc_id``.
 
-    Features are made by many tasks. The updates depend on each other, so one task makes them, reading the
-    documents as a stream; its memory is that of the weights. The sample's bound limits its time.
+    Updates depend on each other, so the documents are dealt into shares of about ``SHARE``. One task learns from
+    each, reading it as a stream, and the weights of all shares are averaged.
     """
     def featurize(batches):
         for batch in slices(batches):
@@ -92,21 +94,28 @@ def learn_weights(labelled: DataFrame, epochs: int = 3, rate: float = 1.0, l1: f
                  pa.ListArray.from_arrays(ends, pa.array(values.astype(np.float32)))], ["key", "label", "features", "values"])
 
     def learn(batches):
-        learner = Learner(1 << FEATURE_BITS, rate, l1, l2)
+        share, learner = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                learner.update(batch.column(1)[i].values.to_numpy(), batch.column(2)[i].values.to_numpy(), batch.column(0)[i].as_py())
-        weights = learner.weights(np.arange(1 << FEATURE_BITS))
-        used = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], ["feature", "weight"])
+                if batch.column(0)[i].as_py() != share:
+                    if learner:
+                        yield learner.learned()
+                    share, learner = batch.column(0)[i].as_py(), Learner(1 << FEATURE_BITS, rate, l1, l2)
+                features, values = (batch.column(c)[i].values.to_numpy() for c in (2, 3))
+                learner.update(features, values, batch.column(1)[i].as_py())
+        if learner:
+            yield learner.learned()
 
     examples = stored(labelled.select(F.xxhash64("doc_id").alias("key"), "text", "label")
                       .mapInArrow(featurize, "key long, label int, features array<int>, values array<float>"), "examples")
-    rounds = examples.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    learned = stored(rounds.repartition(1).sortWithinPartitions("epoch", F.xxhash64("epoch", "key"), "key")
-                     .select("label", "features", "values").mapInArrow(learn, "feature long, weight double"), "weights").toArrow()
+    shares = max(1, round(examples.count() / SHARE))
+    rounds = (examples.withColumn("share", F.pmod(F.xxhash64("key"), F.lit(shares)))
+              .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))))
+    learned = (rounds.repartition(shares, "share").sortWithinPartitions("share", "epoch", F.xxhash64("epoch", "key"), "key")
+               .select("share", "label", "features", "values").mapInArrow(learn, "feature long, weight double"))
+    learned = stored(learned.groupBy("feature").agg(F.sum("weight").alias("weight")), "weights").toArrow()
     weights = np.zeros(1 << FEATURE_BITS)
-    weights[learned.column("feature").to_numpy()] = learned.column("weight").to_numpy()
+    weights[learned.column("feature").to_numpy()] = learned.column("weight").to_numpy() / shares
     return weights
 
 
@@ -122,6 +131,12 @@ class Learner:
         free = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -free / ((1 + np.sqrt(self.squares[features])) / self.rate + self.l2)
 
+    def learned(self) -> pa.RecordBatch:
+        """All weights that are not zero."""
+        weights = self.weights(np.arange(len(self.pull)))
+        used = np.flatnonzero(weights)
+        return pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], ["feature", "weight"])
+
     def update(self, features: np.ndarray, values: np.ndarray, label: int) -> None:
         """Learn from one document; no feature may occur twice."""
         weights = self.weights(features)
