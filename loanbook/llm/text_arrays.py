@@ -4,6 +4,7 @@ A word is a run of bytes outside a set of ASCII separators. Hashing works on the
 of a whole batch, so no Python object is made per word.
 """
 
+import ctypes
 import functools
 from typing import NamedTuple
 
@@ -48,7 +49,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batches, column: str = "text", max_bytes: int = 4 << 20):
     """Cut record batches into pieces of about ``max_bytes`` of text, at least one row each, so
-    that the arrays made from a piece stay small."""
+    that the arrays made from a piece stay small. After the last one, free memory is given back."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -57,6 +58,15 @@ def slices(batches, column: str = "text", max_bytes: int = 4 << 20):
         bounds = [0, *(int(c) for c in cuts if 0 < c < batch.num_rows), batch.num_rows]
         for first, last in zip(bounds, bounds[1:]):
             yield batch.slice(first, last - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return unused memory to the system: Python workers live on between tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def hash_words(texts: pa.Array, separators: bytes = PUNCTUATION) -> Words:
