@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from loanbook.llm.sieve import build_sieve, passes
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import keyed, stored
 from loanbook.llm.text_arrays import hash_words, mix, ragged, slices
 
 #: Places that each mask reads; every mask spans up to ``SPAN`` words. Whichever two of these are
@@ -137,9 +137,10 @@ def best_window(words, first, item_words, shift, window):
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that :func:`find_overlaps` names."""
-    found = stored(find_overlaps(docs, benchmark, **options).select("doc_id"), "contaminated")
-    return docs.join(found, docs[options.get("doc_id", "doc_id")] == found["doc_id"], "left_anti")
+    """``docs`` without the rows that :func:`find_overlaps` finds, whatever their ids."""
+    rows, key = keyed(docs, "documents-to-compare")
+    found = find_overlaps(rows, benchmark, key, **options).select(F.col("doc_id").alias(key))
+    return rows.join(stored(found, "contaminated"), key, "left_anti").select(docs.columns)
 
 
 def _lists(cuts, values):

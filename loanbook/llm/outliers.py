@@ -9,7 +9,7 @@ import math
 
 from pyspark.sql import DataFrame, functions as F
 
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import keyed, stored
 from loanbook.llm.text_statistics import text_counts
 
 #: Spread that is normal for any corpus, added to the estimate: log of the mean word length, and
@@ -51,11 +51,11 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            "base_failed", (~F.col("base_failed") & near).alias("kept"))
 
 
-def keep_good(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that :func:`judge_documents` rejects."""
-    judged = judge_documents(docs, doc_id, **options)
-    rejected = stored(judged.where("not kept").select(F.col("doc_id").alias("_rejected")).distinct(), "rejected")
-    return docs.join(rejected, docs[doc_id] == rejected["_rejected"], "left_anti")
+def keep_good(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` without the rows that :func:`judge_documents` rejects, whatever their ids."""
+    rows, key = keyed(docs, "documents-to-judge")
+    rejected = judge_documents(rows, key, **options).where("not kept").select(F.col("doc_id").alias(key))
+    return rows.join(stored(rejected, "rejected"), key, "left_anti").select(docs.columns)
 
 
 def _estimate(rows):

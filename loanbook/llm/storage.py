@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keyed(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df``, stored with a key that no two rows share, and the name of the key's column."""
+    key = "row"
+    while key in df.columns:
+        key += "_"
+    return stored(df.withColumn(key, F.monotonically_increasing_id()), name), key
