@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from loanbook.llm.sieve import build_sieve, passes
-from loanbook.llm.storage import keyed, stored
+from loanbook.llm.storage import content_key, stored, without
 from loanbook.llm.text_arrays import hash_words, mix, ragged, slices
 
 #: Places that each mask reads; every mask spans up to ``SPAN`` words. Whichever two of these are
@@ -95,6 +95,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                 ["doc_id", "first", "words", "seeds", "places"])
 
     lists = "seeds array<long>, places array<long>"
+    kind = docs.schema[doc_id].dataType.simpleString()
     items = stored(benchmark.where(F.col(item_id).isNotNull())
                    .select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text"))
                    .mapInArrow(items, f"item_id long, item_words array<long>, {lists}"), "benchmark-items")
@@ -105,8 +106,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     size = F.size("item_words")
     lengths = [n for n, in items.where((size > 0) & (size < SPAN)).select(size).distinct().collect()]  # ten at most
     found = stored(docs.where(F.col(doc_id).isNotNull())
-                   .select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-                   .mapInArrow(regions, f"doc_id long, first long, words array<long>, {lists}")
+                   .select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+                   .mapInArrow(regions, f"doc_id {kind}, first long, words array<long>, {lists}")
                    .withColumn("region", F.monotonically_increasing_id()), "hit-regions")
 
     hits = (found.select("region", pairs).select("region", F.col("hit.seeds").alias("seed"),
@@ -136,11 +137,11 @@ def best_window(words, first, item_words, shift, window):
     return float((equal[size:] - equal[:-size]).max() / size)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that :func:`find_overlaps` finds, whatever their ids."""
-    rows, key = keyed(docs, "documents-to-compare")
-    found = find_overlaps(rows, benchmark, key, **options).select(F.col("doc_id").alias(key))
-    return rows.join(stored(found, "contaminated"), key, "left_anti").select(docs.columns)
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows whose text :func:`find_overlaps` finds, whatever their ids."""
+    key = content_key(text)
+    rows = docs.select(key.alias("key"), F.col(text).alias("text"))
+    return without(docs, key, find_overlaps(rows, benchmark, "key", **options).select("doc_id"))
 
 
 def _lists(cuts, values):

@@ -9,7 +9,7 @@ import math
 
 from pyspark.sql import DataFrame, functions as F
 
-from loanbook.llm.storage import keyed, stored
+from loanbook.llm.storage import content_key, stored, without
 from loanbook.llm.text_statistics import text_counts
 
 #: Spread that is normal for any corpus, added to the estimate: log of the mean word length, and
@@ -51,11 +51,12 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            "base_failed", (~F.col("base_failed") & near).alias("kept"))
 
 
-def keep_good(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that :func:`judge_documents` rejects, whatever their ids."""
-    rows, key = keyed(docs, "documents-to-judge")
-    rejected = judge_documents(rows, key, **options).where("not kept").select(F.col("doc_id").alias(key))
-    return rows.join(stored(rejected, "rejected"), key, "left_anti").select(docs.columns)
+def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", **options) -> DataFrame:
+    """``docs`` without the rows that :func:`judge_documents` rejects, whatever their ids: rows with equal text,
+    language and source are judged alike."""
+    key = content_key(text, lang, source)
+    rows = docs.select(key.alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(source).alias("source"))
+    return without(docs, key, judge_documents(rows, "key", **options).where("not kept").select("doc_id"))
 
 
 def _estimate(rows):

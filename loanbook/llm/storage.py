@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,14 @@ def keyed(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     while key in df.columns:
         key += "_"
     return stored(df.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
+def content_key(*columns: str) -> Column:
+    """A key that only rows with equal values in ``columns`` share; a null counts as empty."""
+    return F.concat(*[F.md5(F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary")) for c in columns])
+
+
+def without(df: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is not in the only column of ``unwanted``."""
+    unwanted = unwanted.toDF("_unwanted_key").distinct()
+    return df.join(stored(unwanted, "unwanted"), key == F.col("_unwanted_key"), "left_anti")
