@@ -6,13 +6,16 @@ rest are written as one immutable batch folder of the target (``batch_id=N``), r
 whole if the batch is replayed after a failure. The current table is the latest row per
 (loan_id, reporting_month) over all batches: a later batch wins, and within a batch the
 row of the later file (by time, then path) or further down the file wins. That merge-on-read is one keyed aggregation, so an
-upsert never rewrites the whole table; ``compact`` folds the batches into one snapshot
-when they pile up.
+upsert never rewrites the whole table.
+
+When batches pile up, ``compact`` folds them into a snapshot. A manifest lists each snapshot with the last
+batch it holds, in one small file written last; from then on readers take the snapshot and only newer batches.
 
 Progress lives in the stream's checkpoint folder, so a stopped job restarts where it left
 off without losing or doubling rows.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanbook.layouts import raw_schema
@@ -50,14 +53,34 @@ def start(spark: SparkSession, source: str, root: str, pattern: str = None, chec
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
-    """The target table: the latest row of each key over all stored batches."""
+    """The target table: the latest row of each key over the newest snapshot and all batches after it."""
+    return _merged(spark, root).drop("batch_id")
+
+
+def _merged(spark, root, until=None):
+    """The latest row of each key, from batches up to ``until`` if given."""
     batches = spark.read.parquet(f"{root}/batches")
-    cols = [c for c in batches.columns if c not in ("batch_id", "_seq")]
-    order = F.struct(F.col("batch_id"), F.col("_seq"))
-    latest = batches.groupBy(*KEY).agg(F.max_by(F.struct(*cols), order).alias("row"))
+    if until is not None:
+        batches = batches.where(F.col("batch_id") <= until)
+    folded = _folded(spark, root)
+    if folded is not None:
+        snapshot = spark.read.parquet(f"{root}/snapshots/until={folded}").withColumn("batch_id", F.lit(folded))
+        batches = batches.where(F.col("batch_id") > folded).unionByName(snapshot, allowMissingColumns=True)
+    cols = [c for c in batches.columns if c != "_seq"]
+    latest = batches.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.struct("batch_id", "_seq")).alias("row"))
     return latest.select("row.*")
 
 
+def _folded(spark, root):
+    """The last batch in the newest listed snapshot; None without a snapshot."""
+    try:
+        return spark.read.parquet(f"{root}/manifest").agg(F.max("until")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
@@ -69,11 +92,21 @@ def run(spark: SparkSession, source: str, root: str, pattern: str = None, checkp
     return current(spark, root)
 
 
-def compact(spark: SparkSession, root: str, snapshot: str) -> int:
-    """Write the current table as one snapshot folder; returns its row count."""
-    table = current(spark, root)
-    table.write.mode("overwrite").parquet(snapshot)
-    return spark.read.parquet(snapshot).count()
+def compact(spark: SparkSession, root: str) -> int:
+    """Fold all batches written so far into a new snapshot; returns the last batch it holds.
+
+    Call it between runs of the stream. If it stops before the snapshot is listed, readers go on as before.
+    Batches and older snapshots stay, for readers that still use them; delete them when none does.
+    """
+    until = spark.read.parquet(f"{root}/batches").agg(F.max("batch_id")).first()[0]
+    if until is not None and until != _folded(spark, root):
+        _merged(spark, root, until).drop("batch_id").write.mode("overwrite").parquet(f"{root}/snapshots/until={until}")
+        _list_snapshot(spark, root, until)
+    return until
+
+
+def _list_snapshot(spark, root, until):
+    spark.createDataFrame([(until,)], "until int").coalesce(1).write.mode("append").parquet(f"{root}/manifest")
 
 
 # Reference SQL (DuckDB): after the whole raw table is consumed, the target holds each keyed
