@@ -57,20 +57,21 @@ def months_on_book(spark, raw_dir) -> DataFrame:
 
 
 def flag_hardship(spark, raw_dir) -> DataFrame:
-    return _panel_view(spark, raw_dir, "loan_id", "reporting_month", "is_loss_exit", "is_in_forbearance")
+    return panel.flag_hardship(_w(spark, raw_dir).perf_raw)
 
 
 def delinquency_bucket(spark, raw_dir) -> DataFrame:
-    return _panel_view(spark, raw_dir, "loan_id", "reporting_month", "delinquency_bucket")
+    return panel.delinquency_bucket(_w(spark, raw_dir).perf_raw)
 
 
 def first_default(spark, raw_dir) -> DataFrame:
-    return _panel_view(spark, raw_dir, "loan_id", "reporting_month", "default_month",
-                       "default_month_excl_forbearance")
+    w = _w(spark, raw_dir)
+    return panel.first_default(w.perf_raw, w.default_months)
 
 
 def credit_state(spark, raw_dir) -> DataFrame:
-    return _panel_view(spark, raw_dir, "loan_id", "reporting_month", "credit_state", "credit_state_excl_forbearance")
+    w = _w(spark, raw_dir)
+    return panel.credit_state(w.perf_raw, w.default_months)
 
 
 def default_events(spark, raw_dir) -> DataFrame:
