@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from loanbook.functions import round_half_away
 from loanbook.layouts import ABSORBING_STATES, PREPAID_CODE, forecast_states, transient_states
-from loanbook.operators import sqlparts as q
-from loanbook.operators.portfolio import LOAN_DIMENSION_SQL, STATE_TRANSITIONS_SQL
-from loanbook.operators.panel import LOAN_MONTHS_SQL
 
 SHOCK_CUTOFFS = ["2007-12-01", "2008-12-01", "2019-12-01"]
 BACK_TEST = "back-test"
@@ -258,179 +255,3 @@ def backtest_accuracy(backtest: DataFrame, shock_cutoffs=tuple(SHOCK_CUTOFFS)) -
             .select("scope", F.coalesce(F.col("back_tests"), F.lit(0)).cast("bigint").alias("back_tests"),
                     F.col("median_abs_error_v1").cast("double").alias("median_abs_error_v1"),
                     F.col("median_abs_error_v2").cast("double").alias("median_abs_error_v2")))
-
-
-# --- Reference SQL (DuckDB) --------------------------------------------------------------------
-
-BACKTEST_CUTOFFS_SQL = f"""
-WITH b AS (SELECT min(reporting_month) AS f, max(reporting_month) AS l FROM ({LOAN_MONTHS_SQL}))
-SELECT make_date(CAST(y AS INTEGER), 12, 1) AS cutoff_month, 'back-test' AS run_type
-FROM b, generate_series(year(b.f), year(b.l)) AS g(y)
-WHERE {q.add_months('make_date(CAST(y AS INTEGER), 12, 1)', -12)} >= b.f
-  AND {q.add_months('make_date(CAST(y AS INTEGER), 12, 1)', 12)} <= b.l
-UNION ALL SELECT l, 'forward forecast' FROM b WHERE l IS NOT NULL
-"""
-
-TRAILING_TRANSITIONS_SQL = f"""
-SELECT c.cutoff_month, t.vintage_year, t.is_in_forbearance, t.from_state, t.to_state, sum(t.loans) AS loans
-FROM ({STATE_TRANSITIONS_SQL}) t JOIN ({BACKTEST_CUTOFFS_SQL}) c
-  ON t.from_month >= {q.add_months('c.cutoff_month', -12)} AND t.from_month < c.cutoff_month
-WHERE t.from_state IN ('Current', '30', '60') AND t.to_state <> 'Unknown'
-GROUP BY ALL HAVING sum(t.loans) > 0
-"""
-
-_STATES_SQL = "(VALUES ('Current'), ('30'), ('60'), ('Defaulted'), ('Prepaid'), ('Removed'))"
-
-TRANSITION_MATRIX_SQL = f"""
-WITH tt AS ({TRAILING_TRANSITIONS_SQL}),
-counts AS (
-  SELECT cutoff_month, 'v1' AS version, from_state, to_state, sum(loans) AS n FROM tt GROUP BY ALL
-  UNION ALL
-  SELECT cutoff_month, 'v2', from_state, to_state, sum(loans) FROM tt WHERE NOT is_in_forbearance GROUP BY ALL
-),
-grid AS (
-  SELECT c.cutoff_month, v.version, f.s AS from_state, t.s AS to_state
-  FROM ({BACKTEST_CUTOFFS_SQL}) c, (VALUES ('v1'), ('v2')) v(version), {_STATES_SQL} f(s), {_STATES_SQL} t(s)
-),
-j AS (
-  SELECT g.*, coalesce(c.n, 0) AS n,
-    sum(coalesce(c.n, 0)) OVER (PARTITION BY g.cutoff_month, g.version, g.from_state) AS total
-  FROM grid g LEFT JOIN counts c USING (cutoff_month, version, from_state, to_state)
-)
-SELECT cutoff_month, version, from_state, to_state,
-  CASE WHEN from_state IN ('Defaulted', 'Prepaid', 'Removed') THEN CASE WHEN from_state = to_state THEN 1.0 ELSE 0.0 END
-       WHEN total > 0 THEN CAST(n AS DOUBLE) / total
-       ELSE CASE WHEN from_state = to_state THEN 1.0 ELSE 0.0 END END AS probability
-FROM j
-"""
-
-STARTING_POPULATION_SQL = f"""
-SELECT c.cutoff_month, p.vintage_year, p.credit_state, count(*) AS loans,
-  count(*) FILTER (WHERE l.default_month > c.cutoff_month AND l.default_month <= {q.add_months('c.cutoff_month', 12)})
-    AS actual_defaults,
-  count(*) FILTER (WHERE l.zero_balance_code = '01' AND l.exit_month > c.cutoff_month
-                   AND l.exit_month <= {q.add_months('c.cutoff_month', 12)}) AS actual_prepays
-FROM ({LOAN_MONTHS_SQL}) p
-JOIN ({BACKTEST_CUTOFFS_SQL}) c ON p.reporting_month = c.cutoff_month
-JOIN ({LOAN_DIMENSION_SQL}) l ON l.loan_id = p.loan_id AND NOT l.is_default_before_first_payment
-WHERE p.credit_state IN ('Current', '30', '60')
-GROUP BY ALL
-"""
-
-SEGMENT_MATRICES_SQL = f"""
-WITH tt AS ({TRAILING_TRANSITIONS_SQL}),
-own AS (SELECT cutoff_month, vintage_year, from_state, to_state, sum(loans) AS n
-        FROM tt WHERE NOT is_in_forbearance GROUP BY ALL),
-segs AS (SELECT DISTINCT cutoff_month, vintage_year FROM ({STARTING_POPULATION_SQL})),
-grid AS (SELECT s.*, f.s AS from_state, t.s AS to_state FROM segs s, {_STATES_SQL} f(s), {_STATES_SQL} t(s)),
-j AS (
-  SELECT g.*, coalesce(o.n, 0) AS n,
-    sum(coalesce(o.n, 0)) OVER (PARTITION BY g.cutoff_month, g.vintage_year, g.from_state) AS total
-  FROM grid g LEFT JOIN own o USING (cutoff_month, vintage_year, from_state, to_state)
-)
-SELECT j.cutoff_month, j.vintage_year, j.from_state, j.to_state,
-  CASE WHEN j.from_state IN ('Defaulted', 'Prepaid', 'Removed')
-         THEN CASE WHEN j.from_state = j.to_state THEN 1.0 ELSE 0.0 END
-       WHEN j.total >= 50 THEN CAST(j.n AS DOUBLE) / j.total
-       ELSE m.probability END AS probability,
-  j.from_state NOT IN ('Defaulted', 'Prepaid', 'Removed') AND j.total >= 50 AS own_row
-FROM j LEFT JOIN ({TRANSITION_MATRIX_SQL}) m
-  ON m.version = 'v2' AND m.cutoff_month = j.cutoff_month AND m.from_state = j.from_state AND m.to_state = j.to_state
-"""
-
-_MATRICES_SQL = f"""
-SELECT cutoff_month, 'v1' AS version, CAST(NULL AS INTEGER) AS vintage_year, from_state, to_state, probability
-FROM ({TRANSITION_MATRIX_SQL}) WHERE version = 'v1'
-UNION ALL SELECT cutoff_month, 'v2', vintage_year, from_state, to_state, probability FROM ({SEGMENT_MATRICES_SQL})
-"""
-
-PROJECT_STATES_SQL = f"""
-WITH RECURSIVE
-sp AS MATERIALIZED ({STARTING_POPULATION_SQL}),
-mats AS MATERIALIZED ({_MATRICES_SQL}),
-segs AS (SELECT DISTINCT cutoff_month, 'v1' AS version, CAST(NULL AS INTEGER) AS vintage_year FROM sp
-         UNION ALL SELECT DISTINCT cutoff_month, 'v2', vintage_year FROM sp),
-start AS MATERIALIZED (
-  SELECT g.cutoff_month, g.version, g.vintage_year, st.s AS state,
-    CAST(coalesce((SELECT sum(loans) FROM sp WHERE sp.cutoff_month = g.cutoff_month AND sp.credit_state = st.s
-       AND (g.version = 'v1' OR sp.vintage_year = g.vintage_year)), 0) AS DOUBLE) AS v
-  FROM segs g, {_STATES_SQL} st(s)
-),
-proj(cutoff_month, version, vintage_year, step, state, v) AS (
-  SELECT cutoff_month, version, vintage_year, 0, state, v FROM start
-  UNION ALL
-  SELECT p.cutoff_month, p.version, p.vintage_year, p.step + 1, m.to_state, sum(p.v * m.probability)
-  FROM proj p JOIN mats m ON m.cutoff_month = p.cutoff_month AND m.version = p.version
-    AND m.vintage_year IS NOT DISTINCT FROM p.vintage_year AND m.from_state = p.state
-  WHERE p.step < 12
-  GROUP BY p.cutoff_month, p.version, p.vintage_year, p.step, m.to_state
-)
-SELECT cutoff_month, version, vintage_year, state, v AS expected_loans FROM proj WHERE step = 12
-"""
-
-_ROLL_60_SQL = f"""
-SELECT cutoff_month, version, probability FROM ({TRANSITION_MATRIX_SQL})
-WHERE from_state = '60' AND to_state = 'Defaulted'
-"""
-
-FORECAST_POOLED_SQL = f"""
-SELECT p.cutoff_month, p.forecast_defaults_v1, p.forecast_prepays_v1, r.probability AS monthly_roll_60_to_default_v1
-FROM (SELECT cutoff_month, sum(expected_loans) FILTER (WHERE state = 'Defaulted') AS forecast_defaults_v1,
-        sum(expected_loans) FILTER (WHERE state = 'Prepaid') AS forecast_prepays_v1
-      FROM ({PROJECT_STATES_SQL}) WHERE version = 'v1' GROUP BY cutoff_month) p
-LEFT JOIN ({_ROLL_60_SQL}) r ON r.cutoff_month = p.cutoff_month AND r.version = 'v1'
-"""
-
-FORECAST_BY_VINTAGE_SQL = f"""
-SELECT p.cutoff_month, p.forecast_defaults_v2, r.probability AS monthly_roll_60_to_default_v2
-FROM (SELECT cutoff_month, sum(expected_loans) FILTER (WHERE state = 'Defaulted') AS forecast_defaults_v2
-      FROM ({PROJECT_STATES_SQL}) WHERE version = 'v2' GROUP BY cutoff_month) p
-LEFT JOIN ({_ROLL_60_SQL}) r ON r.cutoff_month = p.cutoff_month AND r.version = 'v2'
-"""
-
-
-def _error_sql(forecast_col):
-    return (f"CASE WHEN t.ad <> 0 THEN "
-            f"{q.round_half_away(f'100.0 * ({forecast_col} - CAST(t.ad AS DOUBLE)) / CAST(t.ad AS DOUBLE)', 1)} END")
-
-
-MARKOV_BACKTEST_SQL = f"""
-WITH ps AS MATERIALIZED ({PROJECT_STATES_SQL}),
-r AS MATERIALIZED ({_ROLL_60_SQL}),
-v1 AS (SELECT cutoff_month, sum(expected_loans) FILTER (WHERE state = 'Defaulted') AS forecast_defaults_v1,
-         sum(expected_loans) FILTER (WHERE state = 'Prepaid') AS forecast_prepays_v1,
-         (SELECT probability FROM r WHERE r.cutoff_month = ps.cutoff_month AND r.version = 'v1')
-           AS monthly_roll_60_to_default_v1
-       FROM ps WHERE version = 'v1' GROUP BY cutoff_month),
-v2 AS (SELECT cutoff_month, sum(expected_loans) FILTER (WHERE state = 'Defaulted') AS forecast_defaults_v2,
-         (SELECT probability FROM r WHERE r.cutoff_month = ps.cutoff_month AND r.version = 'v2')
-           AS monthly_roll_60_to_default_v2
-       FROM ps WHERE version = 'v2' GROUP BY cutoff_month),
-t0 AS (SELECT cutoff_month, sum(loans) AS loans, sum(actual_defaults) AS ad0, sum(actual_prepays) AS ap0
-            FROM ({STARTING_POPULATION_SQL}) GROUP BY cutoff_month),
-t AS (SELECT t0.*, c.run_type,
-        CASE WHEN c.run_type = 'back-test' THEN ad0 END AS ad, CASE WHEN c.run_type = 'back-test' THEN ap0 END AS ap
-      FROM t0 JOIN ({BACKTEST_CUTOFFS_SQL}) c USING (cutoff_month))
-SELECT t.cutoff_month, t.run_type, CAST(t.loans AS BIGINT) AS loans_at_cutoff, CAST(t.ad AS BIGINT) AS actual_defaults,
-  {q.round_half_away('v1.forecast_defaults_v1', 1)} AS forecast_defaults_v1,
-  {_error_sql('v1.forecast_defaults_v1')} AS error_pct_v1,
-  {q.round_half_away('v2.forecast_defaults_v2', 1)} AS forecast_defaults_v2,
-  {_error_sql('v2.forecast_defaults_v2')} AS error_pct_v2,
-  {q.round_half_away('v1.monthly_roll_60_to_default_v1', 4)} AS monthly_roll_60_to_default_v1,
-  {q.round_half_away('v2.monthly_roll_60_to_default_v2', 4)} AS monthly_roll_60_to_default_v2,
-  {q.round_half_away('v1.forecast_prepays_v1', 1)} AS forecast_prepays_v1,
-  CAST(t.ap AS BIGINT) AS actual_prepays
-FROM t LEFT JOIN v1 USING (cutoff_month) LEFT JOIN v2 USING (cutoff_month)
-"""
-
-BACKTEST_ACCURACY_SQL = f"""
-WITH b AS MATERIALIZED (SELECT * FROM ({MARKOV_BACKTEST_SQL}) WHERE run_type = 'back-test'),
-s AS (SELECT 'all back-tests' AS scope, * FROM b
-      UNION ALL SELECT 'excluding shock years', * FROM b
-      WHERE cutoff_month NOT IN ({', '.join(f"DATE '{d}'" for d in SHOCK_CUTOFFS)}))
-SELECT sc.scope, count(s.cutoff_month) AS back_tests,
-  CAST(median(abs(s.error_pct_v1)) AS DOUBLE) AS median_abs_error_v1,
-  CAST(median(abs(s.error_pct_v2)) AS DOUBLE) AS median_abs_error_v2
-FROM (VALUES ('all back-tests'), ('excluding shock years')) sc(scope) LEFT JOIN s USING (scope)
-GROUP BY sc.scope
-"""

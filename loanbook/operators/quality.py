@@ -8,10 +8,6 @@ evaluated in one pass per table and unpivoted, never one scan per column.
 from pyspark.sql import DataFrame, Window, functions as F
 
 from loanbook.layouts import BUCKETS, CREDIT_SCORE_BANDS, EPISODE_OUTCOMES, KNOWN_EXIT_CODES, LOAN_STATUSES
-from loanbook.operators.panel import LOAN_MONTHS_SQL
-from loanbook.operators.portfolio import (DELINQUENCY_EPISODES_SQL, LOAN_DIMENSION_SQL, ROLL_RATES_SQL,
-                                          STATE_TRANSITIONS_SQL, VINTAGE_CURVES_SQL)
-from loanbook.operators.staging import STAGE_ORIGINATIONS_SQL, STAGE_PERFORMANCE_SQL
 
 # Columns each warehouse table declares required (never NULL).
 REQUIRED_COLUMNS = {
@@ -214,104 +210,3 @@ def raise_on_errors(report: DataFrame) -> None:
     if errors:
         listed = ", ".join(f"{r.check_name} ({r.failures})" for r in errors)
         raise QualityError(f"data checks failed: {listed}")
-
-
-# --- Reference SQL (DuckDB) --------------------------------------------------------------------
-
-CHECK_RELATIONSHIP_SQL = f"""
-SELECT p.loan_id, count(*) AS rows FROM ({STAGE_PERFORMANCE_SQL}) p
-WHERE p.loan_id IS NOT NULL AND p.loan_id NOT IN (SELECT loan_id FROM ({STAGE_ORIGINATIONS_SQL}) WHERE loan_id IS NOT NULL)
-GROUP BY p.loan_id
-"""
-
-CHECK_EARLY_DEFAULT_SQL = f"""
-SELECT loan_id, max(vintage_year) AS vintage_year, max(first_payment_month) AS first_payment_month,
-  max(default_month) AS default_month
-FROM ({LOAN_MONTHS_SQL}) WHERE is_default_before_first_payment GROUP BY loan_id
-"""
-
-CHECK_STATUS_CODES_SQL = f"""
-SELECT delinquency_status_code, count(*) AS row_count FROM ({STAGE_PERFORMANCE_SQL})
-WHERE delinquency_status_code IS NOT NULL AND NOT regexp_full_match(delinquency_status_code, '[0-9]{{1,3}}|RA|XX')
-GROUP BY ALL
-"""
-
-CHECK_EPISODE_OUTCOMES_SQL = f"""
-SELECT e.episode_id, e.outcome, e.end_month, l.last_month
-FROM ({DELINQUENCY_EPISODES_SQL}) e
-JOIN (SELECT loan_id, max(reporting_month) AS last_month FROM ({LOAN_MONTHS_SQL}) GROUP BY loan_id) l USING (loan_id)
-WHERE (e.outcome = 'Gap in data' AND l.last_month <= e.end_month)
-   OR (e.outcome IN ('Still delinquent', 'No further data') AND l.last_month > e.end_month)
-"""
-
-CHECK_DEFAULT_ORDER_SQL = f"""
-SELECT loan_id, max(default_month) AS default_month, max(default_month_excl_forbearance) AS default_month_excl_forbearance
-FROM ({LOAN_MONTHS_SQL}) WHERE default_month_excl_forbearance < default_month GROUP BY loan_id
-"""
-
-CHECK_ACTIVITY_AFTER_EXIT_SQL = f"""
-SELECT loan_id, reporting_month, exit_month FROM (
-  SELECT loan_id, reporting_month,
-    min(reporting_month) FILTER (WHERE zero_balance_code IS NOT NULL) OVER (PARTITION BY loan_id) AS exit_month
-  FROM ({LOAN_MONTHS_SQL})
-) WHERE reporting_month > exit_month
-"""
-
-
-def _warehouse_sql() -> str:
-    """The eight warehouse tables as named common table expressions."""
-    tables = {"originations": STAGE_ORIGINATIONS_SQL, "performance": STAGE_PERFORMANCE_SQL,
-              "panel": LOAN_MONTHS_SQL, "loans": LOAN_DIMENSION_SQL, "curves": VINTAGE_CURVES_SQL,
-              "rolls": ROLL_RATES_SQL, "transitions": STATE_TRANSITIONS_SQL, "episodes": DELINQUENCY_EPISODES_SQL}
-    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in tables.items())
-
-
-CHECK_NOT_NULL_SQL = _warehouse_sql() + "\n" + "\nUNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS failing_rows "
-    f"FROM {table}"
-    for table, cols in REQUIRED_COLUMNS.items() for col in cols)
-
-CHECK_UNIQUE_SQL = _warehouse_sql() + "\n" + "\nUNION ALL ".join(
-    f"SELECT '{table}' AS table_name, concat_ws('|', {', '.join(f'CAST({c} AS VARCHAR)' for c in cols)}) AS key_value, "
-    f"count(*) AS rows FROM {table} WHERE {' AND '.join(f'{c} IS NOT NULL' for c in cols)} "
-    f"GROUP BY {', '.join(cols)} HAVING count(*) > 1"
-    for table, cols in UNIQUE_KEYS.items())
-
-CHECK_ACCEPTED_VALUES_SQL = _warehouse_sql() + "\n" + "\nUNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, count(*) AS rows "
-    f"FROM {table} WHERE {col} IS NOT NULL AND {col} NOT IN ({', '.join(repr(v) for v in values)}) GROUP BY {col}"
-    for (table, col), values in ACCEPTED_VALUES.items())
-
-
-def _count_sql(name: str, sql: str) -> str:
-    return f"SELECT '{name}' AS check_name, count(*) AS failures FROM ({sql})"
-
-
-_WARN_ONLY = "('status_codes', 'accepted_values.performance.zero_balance_code')"
-
-QUALITY_REPORT_SQL = f"""
-WITH nn AS ({CHECK_NOT_NULL_SQL}), uq AS ({CHECK_UNIQUE_SQL}), av AS ({CHECK_ACCEPTED_VALUES_SQL}),
-checks AS (
-  SELECT 'not_null.' || table_name || '.' || column_name AS check_name, failing_rows AS failures FROM nn
-  UNION ALL
-  SELECT 'unique.' || t.name, (SELECT count(*) FROM uq WHERE uq.table_name = t.name)
-  FROM (VALUES {', '.join(f"('{t}')" for t in UNIQUE_KEYS)}) t(name)
-  UNION ALL
-  SELECT 'accepted_values.' || d.t || '.' || d.c,
-    coalesce((SELECT sum(rows) FROM av WHERE av.table_name = d.t AND av.column_name = d.c), 0)
-  FROM (VALUES {', '.join(f"('{t}', '{c}')" for t, c in ACCEPTED_VALUES)}) d(t, c)
-  UNION ALL {_count_sql('relationship', CHECK_RELATIONSHIP_SQL)}
-  UNION ALL {_count_sql('early_default', CHECK_EARLY_DEFAULT_SQL)}
-  UNION ALL {_count_sql('status_codes', CHECK_STATUS_CODES_SQL)}
-  UNION ALL {_count_sql('episode_outcomes', CHECK_EPISODE_OUTCOMES_SQL)}
-  UNION ALL {_count_sql('default_order', CHECK_DEFAULT_ORDER_SQL)}
-  UNION ALL {_count_sql('activity_after_exit', CHECK_ACTIVITY_AFTER_EXIT_SQL)}
-)
-SELECT check_name, CAST(failures AS BIGINT) AS failures,
-  CASE WHEN check_name = 'early_default' AND failures > 20 THEN 'error'
-       WHEN check_name = 'early_default' AND failures > 0 THEN 'warn'
-       WHEN check_name IN {_WARN_ONLY} AND failures > 0 THEN 'warn'
-       WHEN failures > 0 THEN 'error'
-       ELSE 'pass' END AS status
-FROM checks
-"""

@@ -9,10 +9,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanbook.operators import extracts, forecast, panel, portfolio, quality, scorecard, staging
-from loanbook.operators.panel import LOAN_MONTHS_SQL
-from loanbook.operators.portfolio import (DELINQUENCY_EPISODES_SQL, LOAN_DIMENSION_SQL, ROLL_RATES_SQL,
-                                          STATE_TRANSITIONS_SQL, VINTAGE_CURVES_SQL)
-from loanbook.operators.staging import STAGE_ORIGINATIONS_SQL, STAGE_PERFORMANCE_SQL
 from loanbook.plans.session import store, store_by_loan
 from loanbook.sources.tables import export_csv, write_table
 
@@ -113,24 +109,3 @@ def export_bi_extracts(extract_frames: dict, target: str) -> DataFrame:
                              extracts.HEADINGS[name])
         rows.append((name, written))
     return spark.createDataFrame(rows, "extract string, rows bigint")
-
-
-# --- Reference SQL (DuckDB): the row counts the writing jobs report ------------------------------
-
-def _counts_sql(label: str, tables: dict) -> str:
-    return "\nUNION ALL ".join(f"SELECT '{name}' AS {label}, count(*) AS rows FROM ({sql})"
-                               for name, sql in tables.items())
-
-
-def _build_counts_sql() -> str:
-    return _counts_sql("table_name", {
-        "originations": STAGE_ORIGINATIONS_SQL, "performance": STAGE_PERFORMANCE_SQL, "panel": LOAN_MONTHS_SQL,
-        "loans": LOAN_DIMENSION_SQL, "curves": VINTAGE_CURVES_SQL, "rolls": ROLL_RATES_SQL,
-        "transitions": STATE_TRANSITIONS_SQL, "episodes": DELINQUENCY_EPISODES_SQL})
-
-
-BUILD_WAREHOUSE_SQL = _build_counts_sql()
-
-EXPORT_BI_EXTRACTS_SQL = _counts_sql("extract", {
-    "vintage_curves": extracts.EXTRACT_VINTAGE_CURVES_SQL, "roll_rates": extracts.EXTRACT_ROLL_RATES_SQL,
-    "episode_outcomes": extracts.EXTRACT_EPISODE_OUTCOMES_SQL, "forecast_backtest": extracts.EXTRACT_BACKTEST_SQL})
