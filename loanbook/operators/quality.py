@@ -76,11 +76,13 @@ def check_accepted_values(tables: dict, domains: dict = None) -> DataFrame:
     """Values outside their declared domain, with counts; NULL is ignored."""
     domains = domains or ACCEPTED_VALUES
     parts = []
-    for (table, col), values in domains.items():
-        c = F.col(col)
-        parts.append(tables[table].where(c.isNotNull() & ~c.isin(list(values)))
-                     .groupBy(c.cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "value", "rows"))
+    for table in dict.fromkeys(table for table, _ in domains):
+        outside = F.array(*[F.when(~F.col(col).isin(list(values)), F.struct(F.lit(col).alias("column_name"),
+                                                                            F.col(col).cast("string").alias("value")))
+                            for (name, col), values in domains.items() if name == table])
+        parts.append(tables[table].select(F.explode(F.array_compact(outside)).alias("found")).select("found.*")
+                     .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(table).alias("table_name"), "column_name", "value", "rows"))
     return _union(parts)
 
 

@@ -1,11 +1,11 @@
 """Reading and writing warehouse tables.
 
 Tables are Parquet. Writes replace a table (or, with ``replace_partitions``, only the
-partitions present in the data) and report the row count read back from storage, so a
-count is never taken from a plan that might be recomputed differently.
+partitions present in the data) and report the rows counted while they were written, so no
+table is computed or read again for its count.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -21,14 +21,15 @@ def files_state(spark: SparkSession, folder: str) -> tuple:
 
 def write_table(df: DataFrame, target: str, partition_by=None, replace_partitions: bool = False) -> int:
     """Replace the table at ``target`` (or only the partitions ``df`` holds) and return the
-    number of rows stored."""
-    writer = df.write.mode("overwrite")
+    number of rows written."""
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         if replace_partitions:
             writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target).count() if not replace_partitions else None
+    return written.get["rows"]
 
 
 def export_csv(df: DataFrame, target: str, sort_by, headings: dict = None) -> int:
