@@ -13,7 +13,7 @@ from loanbook.plans import pipeline
 from loanbook.plans.session import source_output_dir
 from loanbook.plans.warehouse import warehouse
 from loanbook.sources import tapes
-from loanbook.streaming import performance_upsert
+from loanbook.streaming import credit_alerts, performance_upsert
 
 
 def _w(spark: SparkSession, raw_dir: str):
@@ -364,6 +364,12 @@ def stream_performance_upsert(spark, raw_dir) -> DataFrame:
     return performance_upsert.run(spark, raw_dir.rstrip("/") + "/perf_raw.parquet*", root)
 
 
+def stream_credit_alerts(spark, raw_dir) -> DataFrame:
+    """Stream the raw performance table and keep alerts of first defaults and ended delinquency episodes."""
+    root = source_output_dir(spark, "credit_alerts", raw_dir)
+    return credit_alerts.run(spark, raw_dir.rstrip("/") + "/perf_raw.parquet*", root, _w(spark, raw_dir).default_months)
+
+
 def build_warehouse(spark, raw_dir) -> DataFrame:
     w = _w(spark, raw_dir)
     return pipeline.build_warehouse(spark, w.orig_raw, w.perf_raw, source_output_dir(spark, "warehouse", raw_dir),

@@ -24,7 +24,8 @@ from loanbook.operators.staging import STAGE_PERFORMANCE_SQL, stage_performance
 KEY = ["loan_id", "reporting_month"]
 
 
-def _write_batch(root: str):
+def write_batch(root: str):
+    """Stores a micro-batch of raw rows under its number."""
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = stage_performance(batch, keep=["_seq"])
         keyed = F.col("loan_id").isNotNull() & F.col("reporting_month").isNotNull()
@@ -36,9 +37,10 @@ def _write_batch(root: str):
 
 
 def start(spark: SparkSession, source: str, root: str, pattern: str = None, checkpoint: str = None,
-          max_files_per_trigger: int = None):
+          max_files_per_trigger: int = None, write=None):
     """Start the stream from the Parquet files in ``source`` (a folder, or a glob of files and
-    folders), those whose name matches ``pattern`` if given, into the folder ``root``."""
+    folders), those whose name matches ``pattern`` if given, into the folder ``root``.
+    ``write`` takes each micro-batch and its number in place of ``write_batch``."""
     reader = spark.readStream.schema(raw_schema("performance"))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -46,18 +48,19 @@ def start(spark: SparkSession, source: str, root: str, pattern: str = None, chec
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
     return (reader.parquet(source).select("*", arrival.alias("_seq")).writeStream
-            .foreachBatch(_write_batch(root))
+            .foreachBatch(write or write_batch(root))
             .option("checkpointLocation", checkpoint or f"{root}/_progress")
             .trigger(availableNow=True)
             .start())
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """The target table: the latest row of each key over the newest snapshot and all batches after it."""
-    return _merged(spark, root).drop("batch_id")
+def current(spark: SparkSession, root: str, loans: DataFrame = None) -> DataFrame:
+    """The target table: the latest row of each key over the newest snapshot and all batches after it.
+    With ``loans``, only the rows of these."""
+    return _merged(spark, root, loans=loans).drop("batch_id")
 
 
-def _merged(spark, root, until=None):
+def _merged(spark, root, until=None, loans=None):
     """The latest row of each key, from batches up to ``until`` if given."""
     batches = spark.read.parquet(f"{root}/batches")
     if until is not None:
@@ -66,6 +69,8 @@ def _merged(spark, root, until=None):
     if folded is not None:
         snapshot = spark.read.parquet(f"{root}/snapshots/until={folded}").withColumn("batch_id", F.lit(folded))
         batches = batches.where(F.col("batch_id") > folded).unionByName(snapshot, allowMissingColumns=True)
+    if loans is not None:
+        batches = batches.join(loans, "loan_id", "left_semi")
     cols = [c for c in batches.columns if c != "_seq"]
     latest = batches.groupBy(*KEY).agg(F.max_by(F.struct(*cols), F.struct("batch_id", "_seq")).alias("row"))
     return latest.select("row.*")
