@@ -11,7 +11,8 @@ functions, so no row crosses into Python.
 from pyspark.sql import DataFrame, Window, functions as F
 
 from loanbook.functions import round_half_away
-from loanbook.layouts import ABSORBING_STATES, PREPAID_CODE, forecast_states, transient_states
+from loanbook.layouts import ABSORBING_STATES, DELINQUENT_BUCKETS, PREPAID_CODE, forecast_states, transient_states
+from loanbook.operators.portfolio import eligible
 
 SHOCK_CUTOFFS = ["2007-12-01", "2008-12-01", "2019-12-01"]
 BACK_TEST = "back-test"
@@ -240,6 +241,45 @@ def markov_backtest(cutoffs: DataFrame, start: DataFrame, v1: DataFrame, v2: Dat
             .select(*BACKTEST_COLUMNS))
 
 
+def backtest_excl_forbearance(panel: DataFrame, loans: DataFrame, cutoffs: DataFrame, trailing: DataFrame,
+                              pooled: DataFrame, horizon: int = 12, min_obs: int = 50,
+                              default_months: int = 3) -> DataFrame:
+    """Back-test of a forecast that leaves forbearance out of its estimate and of its target.
+
+    A loan that is late in forbearance has not defaulted by this definition, so it may stand in a state
+    that no matrix covers. Such loans are counted in columns of their own and not forecast.
+    """
+    states, t, month = forecast_states(default_months), F.col("cutoff_month"), F.col("default_month_excl_forbearance")
+    defaults = F.count_if((month > t) & (month <= F.add_months(t, horizon)))
+    covered = F.col("credit_state").isin(transient_states(default_months))
+    start = (eligible(panel).withColumn("credit_state", F.col("credit_state_excl_forbearance"))
+             .where(covered | F.col("credit_state").isin(DELINQUENT_BUCKETS))
+             .join(F.broadcast(cutoffs), F.col("reporting_month") == t)
+             .join(loans.select("loan_id").distinct(), "loan_id", "left_semi")
+             .groupBy("cutoff_month", "run_type", "vintage_year", "credit_state")
+             .agg(F.count("*").alias("loans"), defaults.alias("defaults")))
+    keys = ["cutoff_month", "vintage_year"]
+    matrices = pack_matrix(segment_matrices(trailing, pooled, start.where(covered), min_obs, default_months), keys, states)
+    projected = project(F.col("vector"), F.col("matrix"), len(states), horizon)[states.index("Defaulted")]
+    expected = (_pack_vector(start.where(covered), keys, states).join(matrices, keys)
+                .groupBy("cutoff_month").agg(F.sum(projected).alias("forecast")))
+
+    def total(column, rows):
+        return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
+
+    known, actual = F.col("run_type") == BACK_TEST, F.col("actual_defaults")
+    return (start.groupBy("cutoff_month", "run_type").agg(
+                total("loans", covered).alias("loans_at_cutoff"), total("defaults", covered).alias("actual_defaults"),
+                total("loans", ~covered).alias("late_in_forbearance"),
+                total("defaults", ~covered).alias("late_in_forbearance_defaults"))
+            .join(expected, "cutoff_month")
+            .select("cutoff_month", "run_type", "loans_at_cutoff", round_half_away("forecast", 1).alias("forecast_defaults"),
+                    F.when(known, actual).alias("actual_defaults"),
+                    F.when(known & (actual != 0), round_half_away(100.0 * (F.col("forecast") - actual) / actual, 1))
+                    .alias("error_pct"),
+                    "late_in_forbearance", F.when(known, F.col("late_in_forbearance_defaults")).alias("late_in_forbearance_defaults")))
+
+
 def backtest_accuracy(backtest: DataFrame, shock_cutoffs=tuple(SHOCK_CUTOFFS)) -> DataFrame:
     """Median absolute error of each version over all back-tests and without the shock years."""
     shocks = [F.lit(s).cast("date") for s in shock_cutoffs]

@@ -8,7 +8,8 @@ Jobs that write use an output folder per job and source folder
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.operators import extracts, forecast, panel, portfolio, profiles, quality, reports, risk, scorecard, staging
+from loanbook.operators import (allowance, drift, drivers, extracts, forecast, intervals, panel, portfolio, profiles,
+                                quality, reports, risk, scorecard, staging)
 from loanbook.plans import pipeline
 from loanbook.plans.session import source_output_dir
 from loanbook.plans.warehouse import warehouse
@@ -166,6 +167,20 @@ def backtest_accuracy(spark, raw_dir) -> DataFrame:
     return forecast.backtest_accuracy(_w(spark, raw_dir).backtest)
 
 
+def backtest_excl_forbearance(spark, raw_dir) -> DataFrame:
+    """The back-test without forbearance, stored in the ``backtest_excl_forbearance`` output folder with its accuracy."""
+    w = _w(spark, raw_dir)
+    result = forecast.backtest_excl_forbearance(w.panel, w.loans, w.cutoffs, w.trailing, w.matrices, w.horizon, w.min_obs,
+                                                w.default_months)
+    return pipeline.publish_backtest_excl_forbearance(result, w.backtest,
+                                                      source_output_dir(spark, "backtest_excl_forbearance", raw_dir))
+
+
+def forecast_intervals(spark, raw_dir) -> DataFrame:
+    w = _w(spark, raw_dir)
+    return intervals.forecast_intervals(w.pairs, w.cutoffs, w.start, w.forecast_v1, w.horizon, w.lookback, w.default_months)
+
+
 # Reports.
 def vintage_milestones(spark, raw_dir) -> DataFrame:
     return reports.vintage_milestones(_w(spark, raw_dir).curves)
@@ -210,6 +225,11 @@ def loss_severity(spark, raw_dir) -> DataFrame:
     return reports.loss_severity(w.loans, w.performance)
 
 
+def servicer_benchmark(spark, raw_dir) -> DataFrame:
+    w = _w(spark, raw_dir)
+    return reports.servicer_benchmark(w.pairs, w.performance)
+
+
 # BI extracts.
 def extract_vintage_curves(spark, raw_dir) -> DataFrame:
     return extracts.extract_vintage_curves(_w(spark, raw_dir).curves)
@@ -326,6 +346,21 @@ def stress_test_losses(spark, raw_dir) -> DataFrame:
     return risk.stress_test_losses(w.panel, w.loans, w.performance, w.cutoffs, w.matrices, w.horizon, w.default_months)
 
 
+def lifetime_losses(spark, raw_dir) -> DataFrame:
+    w = _w(spark, raw_dir)
+    return allowance.lifetime_losses(w.panel, w.performance, w.cutoffs, w.trailing, w.matrices,
+                                     risk.loss_severity_rate(w.performance), w.min_obs, w.default_months)
+
+
+def default_drivers(spark, raw_dir) -> DataFrame:
+    w = _w(spark, raw_dir)
+    return drivers.default_drivers(portfolio.month_pairs(w.panel, keep=["months_on_book"]), w.default_months)
+
+
+def underwriting_drift(spark, raw_dir) -> DataFrame:
+    return drift.underwriting_drift(_w(spark, raw_dir).origs)
+
+
 def default_scorecard(spark, raw_dir) -> DataFrame:
     """Learn and store a default scorecard; return the scores of later cut-offs and of today's live loans."""
     w = _w(spark, raw_dir)

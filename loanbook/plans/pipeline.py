@@ -84,6 +84,21 @@ def publish_backtest(backtest: DataFrame, target: str) -> DataFrame:
     return stored
 
 
+def publish_backtest_excl_forbearance(result: DataFrame, backtest: DataFrame, target: str) -> DataFrame:
+    """Replace the stored back-test without forbearance under ``target`` and return it. Its median error is
+    stored and logged beside those of the other two versions, over the same cut-offs."""
+    spark = result.sparkSession
+    root = target.rstrip("/")
+    write_table(result, f"{root}/backtest")
+    stored = spark.read.parquet(f"{root}/backtest")
+    errors = backtest.select("cutoff_month", "error_pct_v1", "error_pct_v2").join(stored, "cutoff_month")
+    write_table(errors.agg(F.count("error_pct").alias("back_tests"), *[
+        F.median(F.abs(error)).alias(f"median_abs_{error}") for error in ("error_pct_v1", "error_pct_v2", "error_pct")]),
+        f"{root}/accuracy")
+    log.info("back-test without forbearance: %s", spark.read.parquet(f"{root}/accuracy").first().asDict())
+    return stored
+
+
 def publish_scorecard(observations: DataFrame, target: str, learn_until: str = scorecard.LEARN_UNTIL) -> DataFrame:
     """Learn a scorecard from the cut-offs up to ``learn_until``, store its weights under ``target`` and
     return the scores of all later observations; how well they rank back-test loans is stored and logged."""
