@@ -19,7 +19,8 @@ from loanbook.llm.storage import stored
 
 MAGIC = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-READ_BYTES = 1 << 20
+READ_BYTES = 64 << 10
+HEAD_BYTES = 4096
 BATCH_BYTES = 4 << 20
 
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
@@ -134,34 +135,45 @@ def read_archives(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
 
 
 def _records(path, start, end):
-    """The records whose member starts in ``[start, end)``."""
+    """The records of an archive whose member starts in ``[start, end)``."""
     filesystem, name = pa.fs.FileSystem.from_uri(path)
-    empty = dict.fromkeys(c.split()[0] for c in RECORD_SCHEMA.split(", "))
     with filesystem.open_input_file(name) as source:
-        at = _next_member(source, start, end)
-        while at is not None:
-            try:
-                data, following = _inflate(source, at)
-                yield empty | _parse(data) | {"file": path, "offset": at}
-            except (zlib.error, ValueError) as problem:
-                yield empty | {"file": path, "offset": at, "error": str(problem)}
-                following = at + 1
-            at = _next_member(source, following, end)
+        for record in scan_records(source, start, end):
+            yield record | {"file": path}
+
+
+def scan_records(source, start: int, end: int):
+    """Records that start in ``[start, end)`` of an open archive, which is read through once."""
+    empty = dict.fromkeys(c.split()[0] for c in RECORD_SCHEMA.split(", "))
+    at, ahead = _next_member(source, start, end), b""
+    while at is not None:
+        try:
+            data, ahead = _inflate(source, ahead)
+            yield empty | _parse(data) | {"offset": at}
+            at = source.tell() - len(ahead)
+            if len(ahead) < HEAD_BYTES:
+                ahead += source.read(READ_BYTES)
+        except (zlib.error, ValueError) as problem:
+            yield empty | {"offset": at, "error": str(problem)}
+            at, ahead = at + 1, b""
+        if at >= end:
+            break
+        # the next record starts where this one ended; only after damage or foreign data is it looked for
+        if not _is_record(ahead):
+            at, ahead = _next_member(source, at, end), b""
 
 
 def _next_member(source, at, end):
-    """Start of the first valid WARC member in ``[at, end)``, or None."""
+    """Start of the first valid WARC member in ``[at, end)``, where ``source`` then stands, or None."""
     while at < end:
         source.seek(at)
         block = source.read(min(READ_BYTES, end - at) + len(MAGIC) - 1)
         found = block.find(MAGIC)
         while found >= 0:
             source.seek(at + found)
-            try:
-                if zlib.decompressobj(31).decompress(source.read(4096), 64).startswith(b"WARC/"):
-                    return at + found
-            except zlib.error:
-                pass
+            if _is_record(source.read(HEAD_BYTES)):
+                source.seek(at + found)
+                return at + found
             found = block.find(MAGIC, found + 1)
         if len(block) < len(MAGIC):
             return None
@@ -169,16 +181,23 @@ def _next_member(source, at, end):
     return None
 
 
-def _inflate(source, at):
-    """Content of the member that starts at ``at``, and where the next one starts."""
-    source.seek(at)
+def _is_record(data):
+    """Whether ``data`` starts with a gzip member that holds a WARC header."""
+    try:
+        return zlib.decompressobj(31).decompress(data[:HEAD_BYTES], 64).startswith(b"WARC/")
+    except zlib.error:
+        return False
+
+
+def _inflate(source, ahead):
+    """Content of the next member, and what was read beyond it; ``ahead`` was read before."""
     member, parts = zlib.decompressobj(31), []
     while not member.eof:
-        block = source.read(64 << 10)
+        block, ahead = ahead or source.read(READ_BYTES), b""
         if not block:
             raise ValueError("archive ends inside a record")
         parts.append(member.decompress(block))
-    return b"".join(parts), source.tell() - len(member.unused_data)
+    return b"".join(parts), member.unused_data
 
 
 def _headers(head):
