@@ -5,6 +5,8 @@ ignores the others, so a changed word at an ignored place leaves the hash equal.
 document and a benchmark item share a hash, the words around it are compared one by one.
 """
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -32,7 +34,16 @@ def _seeds(words, lengths, whole=False):
         yield windows, _hashes(words.hashes, windows, mask, number)
     for length in lengths:
         runs = ragged(words.offsets[:-1], sizes == length if whole else np.maximum(sizes - length + 1, 0))
-        yield runs, _hashes(words.hashes, runs, range(length), len(MASKS) + length)
+        for number, mask in enumerate(short_masks(length)):
+            yield runs, _hashes(words.hashes, runs, mask, 100 * length + number)
+
+
+def short_masks(length: int) -> list[np.ndarray]:
+    """Masks for whole items of fewer than ``SPAN`` words: whichever fifth of the words is changed, one
+    mask reads none of it. Items of fewer than five words allow no change."""
+    changes = length // 5
+    return [np.concatenate(kept) for kept in
+            combinations(np.array_split(np.arange(length), 2 * changes + 1), changes + 1)]
 
 
 def _hashes(hashes, starts, places, kind):
@@ -51,14 +62,14 @@ def _by_place(seeds):
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text", window: int = 13,
-                  similarity: float = 0.8) -> DataFrame:
+                  similarity: float = 0.8, min_words: int = 1) -> DataFrame:
     """Documents that share a passage with the benchmark: ``doc_id``, ``items`` (sorted item ids)
     and ``overlap`` (share of equal words in the best window).
 
     A passage is shared if, in some stretch of ``window`` words (all of a shorter item), at least
     ``similarity`` of the words are equal in place; letter case and punctuation do not count.
-    Items of fewer than ``SPAN`` words must occur word for word; null and empty texts match
-    nothing. A document with a null id can't be named and is left out.
+    Items of fewer than five words must so occur word for word, and those of fewer than ``min_words``
+    are left out; null and empty texts match nothing. A document with a null id can't be named and is left out.
 
     The documents' windows pass a fixed-size filter of the benchmark's hashes before they are
     joined with them, so only text around hits is shuffled, whatever the benchmark's size.
@@ -98,7 +109,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     kind = docs.schema[doc_id].dataType.simpleString()
     items = stored(benchmark.where(F.col(item_id).isNotNull())
                    .select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text"))
-                   .mapInArrow(items, f"item_id long, item_words array<long>, {lists}"), "benchmark-items")
+                   .mapInArrow(items, f"item_id long, item_words array<long>, {lists}")
+                   .where(F.size("item_words") >= min_words), "benchmark-items")
     pairs = F.explode(F.arrays_zip("seeds", "places")).alias("hit")
     item_seeds = items.select("item_id", pairs).select("item_id", F.col("hit.seeds").alias("seed"),
                                                        F.col("hit.places").alias("item_place"))
@@ -137,11 +149,13 @@ def best_window(words, first, item_words, shift, window):
     return float((equal[size:] - equal[:-size]).max() / size)
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
-    """``docs`` without the rows whose text :func:`find_overlaps` finds, whatever their ids."""
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", min_words: int = 5,
+                        **options) -> DataFrame:
+    """``docs`` without the rows whose text :func:`find_overlaps` finds, whatever their ids. Items of fewer than
+    ``min_words`` words say too little to give up a document for: a lone "Yes" occurs nearly everywhere."""
     key = content_key(text)
     rows = docs.select(key.alias("key"), F.col(text).alias("text"))
-    return without(docs, key, find_overlaps(rows, benchmark, "key", **options).select("doc_id"))
+    return without(docs, key, find_overlaps(rows, benchmark, "key", min_words=min_words, **options).select("doc_id"))
 
 
 def _lists(cuts, values):
