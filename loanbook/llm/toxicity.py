@@ -1,7 +1,7 @@
 """Toxicity of documents by two Kneser-Ney models, one of toxic and one of ordinary text.
 
 Each model gives the probability of the next byte in a word after the ``ORDER`` before it. Both
-back off to the same shorter-context counts, taken over the two classes together, so an
+back off to the same shorter-context counts, taken over all documents, labelled or not, so an
 expression too rare to judge is as likely in one class as in the other. A text's evidence is
 the highest mean log-likelihood ratio per word in any stretch of ``STRETCH`` words.
 """
@@ -20,13 +20,14 @@ DISCOUNT = 0.75
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    label: str = "toxic", max_per_class: int = 20_000, max_grams: int = 1 << 20) -> DataFrame:
+                    label: str = "toxic", max_per_class: int = 20_000) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) per document.
 
     Documents whose crc32(id) mod 5 is 0 are held out: no label of theirs is used. Of the other
     labelled ones, at most ``max_per_class`` of each class, taken by hash, teach the models
-    (remainders 2 to 4) or the threshold (remainder 1). The models keep the ``max_grams`` byte
-    sequences that tell most, so what is sent to the tasks is bounded. All texts are scored whole;
+    (remainders 2 to 4) or the threshold (remainder 1), which also bounds the models sent to the
+    tasks; the shared counts come from all of ``docs``. A byte sequence that neither class has is no
+    evidence: the classes differ in size, and the smaller one would claim it. All texts are scored whole;
     null and empty ones get the score of no evidence. Null labels teach nothing. Without labelled
     rows of both classes every score is the share of toxic labels, or 0.
     """
@@ -38,7 +39,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     taught = stored(docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(sample), docs[doc_id] == F.col("_id"))
                     .select("text", "toxic", "fold"), "labelled-texts")
 
-    model = stored(_log_ratios(taught.where("fold > 1"), max_grams), "toxicity-model").toArrow()
+    model = stored(_log_ratios(taught.where("fold > 1"), docs.select(F.col(text).alias("text"))), "toxicity-model").toArrow()
     grams, ratios = (model.column(c).to_numpy() for c in ("gram", "ratio"))
     order = np.argsort(grams)
     spark = docs.sparkSession
@@ -74,7 +75,7 @@ def _words(texts):
     return hash_words(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
 
 
-def _log_ratios(taught, max_grams):
+def _log_ratios(taught, texts):
     """``gram`` and ``ratio``: log of toxic over ordinary probability of a byte after its context."""
     def count(batches):
         for batch in slices(batches):
@@ -90,13 +91,21 @@ def _log_ratios(taught, max_grams):
     counts = stored(taught.select("text", "toxic").mapInArrow(count, "gram long, toxic long, ordinary long")
                     .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
                     .withColumns({"context": F.shiftright("gram", 8), "short": F.expr("gram & 16777215")}), "byte-grams")
+    def list_kinds(batches):
+        for batch in slices(batches):
+            words = _words(batch.column(0))
+            _, once = np.unique(words.hashes, return_index=True)
+            grams = np.unique(byte_grams(words.data, words.starts[once], words.ends[once]))
+            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64))], ["gram"])
+
     # shared backoff: in how many contexts a byte follows the last two bytes, and any bytes
+    known = stored(texts.mapInArrow(list_kinds, "gram long").distinct().groupBy(F.expr("gram & 16777215").alias("short"))
+                   .agg(F.count("*").alias("kinds")), "byte-contexts")
     byte = F.expr("short & 255")
     one = Window.partitionBy("byte")
     two = Window.partitionBy("pair")
-    backoff = (counts.groupBy("short").agg(F.count("*").alias("kinds"))
-               .withColumns({"byte": byte, "pair": F.shiftright("short", 8)})
-               .join(counts.agg(F.count("*").alias("all")).hint("broadcast"))
+    backoff = (known.withColumns({"byte": byte, "pair": F.shiftright("short", 8)})
+               .join(known.agg(F.sum("kinds").alias("all")).hint("broadcast"))
                .withColumn("single", F.sum("kinds").over(one) / F.col("all"))
                .withColumn("backoff", (F.col("kinds") - DISCOUNT + DISCOUNT * F.count("*").over(two) * F.col("single"))
                            / F.sum("kinds").over(two)).select("short", "backoff"))
@@ -109,9 +118,7 @@ def _log_ratios(taught, max_grams):
         return F.when(total > 0, seen).otherwise(F.col("backoff"))
 
     ratio = F.ln(probability("toxic")) - F.ln(probability("ordinary"))
-    return (joined.withColumn("ratio", ratio)
-            .orderBy(F.desc(F.abs("ratio") * (F.col("toxic") + F.col("ordinary"))), "gram").limit(max_grams)
-            .select("gram", "ratio"))
+    return joined.select("gram", ratio.alias("ratio"))
 
 
 def _evidence(shared):
