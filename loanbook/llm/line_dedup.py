@@ -9,11 +9,12 @@ whenever there is one, and no pairs within a group are needed.
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import shielded, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 
 
+@shielded("doc_id", "text")
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = 5) -> DataFrame:
     """``docs`` with every line removed that has an earlier line within one word of it; adds
     ``removed_lines``.

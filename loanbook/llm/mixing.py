@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import IntegerType
 
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import shielded, stored
 
 
+@shielded("source", "row_id")
 def mix_sources(docs: DataFrame, source: str = "source", row_id: str = "doc_id", weights: dict[str, float] = None,
                 temperature: float = 0.7, scale: float = 1.0, seed: int = 0) -> DataFrame:
     """Repeat or drop documents so that each source gets its target share, in random order.

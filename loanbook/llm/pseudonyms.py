@@ -8,6 +8,8 @@ Everything runs as Spark expressions.
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from loanbook.llm.storage import shielded
+
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -27,6 +29,7 @@ PATTERNS = {
 _ANY = "|".join(PATTERNS.values())
 
 
+@shielded("text")
 def pseudonymize(docs: DataFrame, text: str, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; adds ``replaced``, how many values.
 

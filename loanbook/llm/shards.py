@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from loanbook.llm.storage import stored
+from loanbook.llm.storage import shielded, stored
 
 #: Rows are ranked within hash buckets and added up over buckets, so no task holds a source.
 BUCKETS = 4096
 
 
+@shielded("stratum", "row_id")
 def interleave(docs: DataFrame, stratum: str, row_id: str, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, ... within the shard) to every row.
 

@@ -1,5 +1,7 @@
 """Shared folders for intermediate tables and for the files the operators write."""
 
+import functools
+import inspect
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -30,6 +32,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shielded(*parameters: str):
+    """For operators that name columns of their own with a leading "_": columns of the table that start so too
+    get other names while the operator works. ``parameters`` are those of its arguments that name columns."""
+    def decorate(operator):
+        @functools.wraps(operator)
+        def run(*args, **options):
+            call = inspect.signature(operator).bind(*args, **options)
+            call.apply_defaults()
+            table = next(iter(call.arguments))
+            aside = {c: f"column {i}" for i, c in enumerate(call.arguments[table].columns) if c.startswith("_")}
+            call.arguments[table] = call.arguments[table].withColumnsRenamed(aside)
+            call.arguments |= {p: aside.get(call.arguments[p], call.arguments[p]) for p in parameters}
+            return operator(*call.args, **call.kwargs).withColumnsRenamed({new: old for old, new in aside.items()})
+        return run
+    return decorate
+
+
 def keyed(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``df``, stored with a key that no two rows share, and the name of the key's column."""
     key = "row"
