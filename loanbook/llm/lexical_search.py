@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
 from loanbook.llm.storage import stored
@@ -75,7 +74,7 @@ def term_score(times, factor):
 
 
 def _terms(texts):
-    return hash_words(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    return hash_words(texts, lower_ascii=True)
 
 
 def _query_blocks(asked):

@@ -19,6 +19,7 @@ PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 CHUNK_BYTES = 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class Words(NamedTuple):
@@ -69,9 +70,12 @@ def release_memory() -> None:
         trim(0)
 
 
-def hash_words(texts: pa.Array, separators: bytes = PUNCTUATION) -> Words:
-    """Find and hash every word of every text; equal words have equal hashes anywhere."""
+def hash_words(texts: pa.Array, separators: bytes = PUNCTUATION, lower_ascii: bool = False) -> Words:
+    """Find and hash every word of every text; equal words have equal hashes anywhere. With ``lower_ascii``,
+    A to Z count as a to z. (Arrow's ``ascii_lower`` mixes up the texts of some slices.)"""
     data, text_offsets = text_bytes(texts)
+    if lower_ascii:
+        data = _LOWER[data]
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     breaks = np.unique(text_offsets)

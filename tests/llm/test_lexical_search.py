@@ -49,6 +49,14 @@ def test_results_equal_a_plain_loop(spark, documents, words, monkeypatch, block_
     assert sorted(map(tuple, found.collect())) == brute_force(docs, queries)
 
 
+def test_large_partitions_are_searched_whole(documents, spark, words):
+    """A partition's texts are read in pieces of some megabytes; all of them count."""
+    docs = [(i, f"W{i} {words(1000, i, 50)} " * 300) for i in range(12)]
+    queries = [(i, f"w{i} w{i + 12} W{i + 24}") for i in range(12)]
+    found = lexical_search.search(documents(docs).coalesce(1), spark.createDataFrame(queries, "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == brute_force(docs, queries)
+
+
 def test_empty_tables_give_no_results(spark, documents):
     queries = spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert lexical_search.search(documents([]), queries).isEmpty()
