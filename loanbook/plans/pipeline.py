@@ -38,7 +38,7 @@ def build_warehouse(spark: SparkSession, orig_raw: DataFrame, perf_raw: DataFram
 
     # The panel is stored once, bucketed by loan, and all five portfolio tables read it.
     built = panel.panel_from_typed(performance, originations, default_months)
-    stored_panel = store_by_loan(built, f"{root}/panel", panel_buckets)
+    stored_panel = store_by_loan(built, f"{root}/panel", panel_buckets, counts["performance"])
     counts["panel"] = stored_panel.count()
 
     origs = originations.dropDuplicates()

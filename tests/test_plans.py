@@ -5,7 +5,8 @@ import re
 import tempfile
 
 from loanbook.operators import panel, portfolio
-from loanbook.plans import jobs
+from loanbook.plans import jobs, session
+from loanbook.plans.warehouse import Warehouse
 from loanbook.sources.tables import read_raw
 from tapes_builder import frames, orig_row, perf_rows
 
@@ -62,3 +63,15 @@ def test_storing_leaves_adaptive_execution_alone_and_notices_changed_tables(spar
             df.write.mode("overwrite").parquet(os.path.join(folder, name + ".parquet"))
         assert jobs.loan_months(spark, folder).count() == len(months)
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_a_large_panel_is_dealt_into_more_buckets(spark, sf0001, monkeypatch):
+    """No task has to sort more rows than fit in its memory, and the session's settings stay as they were."""
+    settings = dict(spark.conf.getAll)
+    rows = read_raw(spark, sf0001, "perf_raw").count()
+    usual = Warehouse(spark, sf0001).panel
+    monkeypatch.setattr(session, "ROWS_PER_TASK", rows // 20)
+    dealt = Warehouse(spark, sf0001).panel
+    assert len(usual.inputFiles()) <= 8 and len(dealt.inputFiles()) > 16
+    assert dealt.exceptAll(usual).isEmpty() and dealt.count() == usual.count()
+    assert dict(spark.conf.getAll) == settings
