@@ -99,6 +99,15 @@ def test_restated_month_replaces_the_stored_one(spark):
     assert [r.credit_state for r in merged.orderBy("reporting_month").collect()] == ["Current"] * 4
 
 
+def test_rows_are_stored_by_the_tasks_that_read_them(spark):
+    loans = [f"L{i}" for i in range(60)]
+    o, rows = frames(spark, [orig_row(loan) for loan in loans], [row for loan in loans for row in perf_rows(loan, "202001", ["0", "1"])])
+    store = tempfile.mkdtemp(prefix="store-")
+    assert incremental.create_store(spark, store, o, rows.repartition(3), buckets=4).count() == 120
+    files = spark.read.parquet(f"{store}/performance").groupBy("loan_bucket").agg(F.countDistinct("_metadata.file_path"))
+    assert sorted(map(tuple, files.collect())) == [(bucket, 3) for bucket in range(4)]
+
+
 def test_refresh_that_stops_leaves_the_panel_whole(spark, monkeypatch):
     loans = [f"L{i}" for i in range(20)]
     rows = [row for loan in loans for row in perf_rows(loan, "202001", ["0", "0"])]
