@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanbook.layouts import raw_schema
 from loanbook.operators.staging import STAGE_PERFORMANCE_SQL, stage_performance
+from loanbook.plans.session import tasks_by_size
 
 KEY = ["loan_id", "reporting_month"]
 
@@ -86,6 +87,11 @@ def _folded(spark, root):
         return None
 
 
+def enough_tasks(spark: SparkSession, root: str):
+    """Inside the block, tables made from the target are written by as many tasks as can sort its rows in memory."""
+    return tasks_by_size(spark, spark.read.parquet(f"{root}/batches").count())
+
+
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine")
 
@@ -105,7 +111,8 @@ def compact(spark: SparkSession, root: str) -> int:
     """
     until = spark.read.parquet(f"{root}/batches").agg(F.max("batch_id")).first()[0]
     if until is not None and until != _folded(spark, root):
-        _merged(spark, root, until).drop("batch_id").write.mode("overwrite").parquet(f"{root}/snapshots/until={until}")
+        with enough_tasks(spark, root):
+            _merged(spark, root, until).drop("batch_id").write.mode("overwrite").parquet(f"{root}/snapshots/until={until}")
         _list_snapshot(spark, root, until)
     return until
 

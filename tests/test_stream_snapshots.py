@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanbook.plans import jobs, session
 from loanbook.streaming import performance_upsert
 from tapes_builder import frames, perf_rows
 
@@ -11,6 +12,14 @@ def deliver(spark, folder, *rows):
     return performance_upsert.run(spark, f"{folder}/in/perf_raw.parquet*", f"{folder}/out")
 
 
+def test_more_rows_get_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    deliver(spark, tmp_path, *[perf_rows(f"L{i}", "202001", ["0", "1"]) for i in range(60)])
+    found = jobs.stream_performance_upsert(spark, f"{tmp_path}/in")
+    assert found.count() == 120
+    assert len(found.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions")) == 8
+
+
 def statuses(table):
     return sorted((r.loan_id, r.reporting_month.month, r.delinquency_status_code) for r in table.collect())
 
