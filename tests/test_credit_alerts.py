@@ -1,6 +1,7 @@
 """Alerts of a stream in several deliveries, by answers worked out by hand and against the whole table at once."""
 
 from loanbook.operators.staging import stage_performance
+from loanbook.plans import session
 from loanbook.sources.tables import read_raw
 from loanbook.streaming import credit_alerts
 from tapes_builder import frames, perf_rows
@@ -24,6 +25,14 @@ def test_late_rows_change_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after(spark, tmp_path, perf_rows("A", "202004", ["0"])) == second
 
 
+def test_more_rows_get_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    found = alerts_after(spark, tmp_path, *[perf_rows(f"L{i}", "202001", ["1", "0"]) for i in range(60)])
+    assert found == sorted((f"L{i}", "Episode ended", 2, "Cured") for i in range(60))
+    files = spark.read.parquet(f"{tmp_path}/out/alerts").inputFiles()
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions")) == 8
+
+
 def test_stream_equals_the_whole_table(spark, sf0001, tmp_path):
     rows = read_raw(spark, sf0001, "perf_raw")
     rows.repartition(3).write.parquet(f"{tmp_path}/perf_raw.parquet")
